@@ -149,8 +149,15 @@ def _drop_partitions(spark: SparkSession, table: str, column: str, values: Itera
 
 
 def _apply(spark: SparkSession, stage: str, manifest: dict) -> None:
-    table = manifest["table"]
     rows = spark.read.parquet(f"{stage}/data")
+    if manifest.get("path"):
+        # A folder target: the writer option works for writes by path.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if manifest.get("partition_col"):
+            writer = writer.partitionBy(manifest["partition_col"])
+        writer.parquet(manifest["path"])
+        return
+    table = manifest["table"]
     with dynamic_partition_overwrite(spark):
         ordered_like(rows, spark, table).write.insertInto(table, overwrite=True)
     if manifest.get("partition_col") and manifest.get("emptied"):
@@ -158,14 +165,38 @@ def _apply(spark: SparkSession, stage: str, manifest: dict) -> None:
     spark.catalog.refreshTable(table)
 
 
-def recover_rewrites(spark: SparkSession, table: str, staging_root: str) -> int:
+def _target_name(table: str | None, path: str | None) -> str:
+    if path:
+        return "path__" + path.rstrip("/").rsplit("/", 1)[-1]
+    return table
+
+
+def rewrite_path_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, *, staging_root: str,
+    partition_col: str | None = None, touched: Iterable | None = None,
+) -> dict:
+    """``rewrite_partitions`` for data addressed by a folder instead of a
+    catalog table."""
+    return rewrite_partitions(
+        spark, None, rows, staging_root=staging_root, partition_col=partition_col,
+        touched=touched, path=path,
+    )
+
+
+def recover_path_rewrites(spark: SparkSession, path: str, staging_root: str) -> int:
+    return recover_rewrites(spark, None, staging_root, path=path)
+
+
+def recover_rewrites(
+    spark: SparkSession, table: str | None, staging_root: str, path: str | None = None
+) -> int:
     """Finish rewrites of ``table`` that were staged but not applied.
 
     Staged folders without a manifest never reached the overwrite and are
     ignored. Finished folders are marked done rather than removed, since they
     were made by an earlier run. Returns how many rewrites were finished.
     """
-    base = _staging_dir(staging_root, table)
+    base = _staging_dir(staging_root, _target_name(table, path))
     finished = 0
     for name in fs.list_dirs(spark, base):
         stage = f"{base}/{name}"
@@ -180,7 +211,7 @@ def recover_rewrites(spark: SparkSession, table: str, staging_root: str) -> int:
 
 def rewrite_partitions(
     spark: SparkSession,
-    table: str,
+    table: str | None,
     rows: DataFrame,
     *,
     staging_root: str,
@@ -189,6 +220,7 @@ def rewrite_partitions(
     extra: dict | None = None,
     validate=None,
     before_apply=None,
+    path: str | None = None,
 ) -> dict:
     """Replace the touched partitions of ``table`` with ``rows``.
 
@@ -201,7 +233,7 @@ def rewrite_partitions(
     manifest is recorded and before the overwrite (the point where a stopped
     run is later finished by ``recover_rewrites``). Returns the manifest.
     """
-    stage = f"{_staging_dir(staging_root, table)}/{uuid.uuid4().hex}"
+    stage = f"{_staging_dir(staging_root, _target_name(table, path))}/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").parquet(f"{stage}/data")
     if validate is not None:
         try:
@@ -218,6 +250,7 @@ def rewrite_partitions(
             emptied = [v for v in touched if v not in present]
     manifest = {
         "table": table,
+        "path": path,
         "partition_col": partition_col,
         "emptied": emptied,
         "extra": extra or {},
