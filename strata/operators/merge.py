@@ -66,6 +66,8 @@ def merge_rows(
     ).alias("src")
     on = [F.col(f"tgt.{k}") == F.col(f"src.{k}") for k in keys]
     joined = tgt.join(src, on, "full_outer")
+    if update is None and insert is None:
+        return _take_source_rows(joined, target)
     matched = F.col("tgt._in_tgt").isNotNull() & F.col("src._in_src").isNotNull()
     only_src = F.col("tgt._in_tgt").isNull()
     out = []
@@ -94,6 +96,23 @@ def merge_rows(
     return joined.select(*out, action.alias(ACTION))
 
 
+def _take_source_rows(joined: DataFrame, target: DataFrame) -> DataFrame:
+    """Update-all / insert-all: wherever a source row is present (matched or
+    new) its values win, otherwise the stored row stays. Written as one SQL
+    projection so the plan is built in a single call."""
+    exprs = [
+        f"CASE WHEN src._in_src IS NOT NULL THEN CAST(src.`{f.name}` AS {f.dataType.simpleString()}) "
+        f"ELSE tgt.`{f.name}` END AS `{f.name}`"
+        for f in target.schema.fields
+    ]
+    exprs.append(
+        f"CASE WHEN tgt._in_tgt IS NOT NULL AND src._in_src IS NOT NULL AND src._src_n > 1 THEN '{AMBIGUOUS}' "
+        f"WHEN tgt._in_tgt IS NOT NULL AND src._in_src IS NOT NULL THEN '{UPDATED}' "
+        f"WHEN tgt._in_tgt IS NULL THEN '{INSERTED}' ELSE '{KEPT}' END AS {ACTION}"
+    )
+    return joined.selectExpr(*exprs)
+
+
 def check_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
     """Raise when a stored row would be matched by more than one source row."""
     present = F.col(keys[0]).isNotNull()

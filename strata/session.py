@@ -23,9 +23,16 @@ JOB_SETTINGS = {
 }
 
 
-def local_session(app: str = "strata", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and small runs, with the UI switched off."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    app: str = "strata", cores: int = 8, shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session for tests and small runs, with the UI switched off.
+    In local mode the driver JVM runs every task, so it gets the memory."""
+    builder = (
+        SparkSession.builder.master(f"local[{cores}]")
+        .appName(app)
+        .config("spark.driver.memory", driver_memory)
+    )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     builder = (
