@@ -52,10 +52,17 @@ def drop_layer(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
+def clustered(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows of one partition value gathered in one task before a partitioned
+    write, so each written partition gets one file per write instead of one
+    per task. Adaptive execution sizes the shuffle."""
+    return df.repartition(partition_by) if partition_by else df
+
+
 def write_overwrite(df: DataFrame, name: str, partition_by: str | None = None) -> None:
     """Replace a managed table; with ``partition_by`` the table is partitioned
     and that column moves to the end of the stored schema."""
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = clustered(df, partition_by).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(name)
@@ -71,7 +78,7 @@ def write_path(df: DataFrame, path: str, partition_by: str | None = None) -> Non
 
 def write_append(df: DataFrame, name: str, partition_by: str | None = None) -> None:
     """Append rows to a table, creating it partitioned on first use."""
-    writer = df.write.mode("append").format("parquet")
+    writer = clustered(df, partition_by).write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(name)
@@ -88,7 +95,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, name: str, partition_
         write_overwrite(df, name, partition_by)
         return
     with dynamic_partition_overwrite(spark):
-        ordered_like(df, spark, name).write.insertInto(name, overwrite=True)
+        ordered_like(clustered(df, partition_by), spark, name).write.insertInto(name, overwrite=True)
 
 
 def external_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
@@ -149,7 +156,7 @@ def _drop_partitions(spark: SparkSession, table: str, column: str, values: Itera
 
 
 def _apply(spark: SparkSession, stage: str, manifest: dict) -> None:
-    rows = spark.read.parquet(f"{stage}/data")
+    rows = clustered(spark.read.parquet(f"{stage}/data"), manifest.get("partition_col"))
     if manifest.get("path"):
         # A folder target: the writer option works for writes by path.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
