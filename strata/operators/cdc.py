@@ -29,12 +29,12 @@ _DELETE = "_cdc_delete"
 
 
 def require_sequence(df: DataFrame, sequence: str) -> DataFrame:
-    """Fail the job on a NULL sequence value (checked as rows are read)."""
+    """Fail the job on a NULL sequence value, checked as rows are read. A
+    filter, so that no projection pruning (a bare count) can skip it."""
     checked = F.when(
-        F.col(sequence).isNull(),
-        F.raise_error(F.lit(f"change with NULL {sequence}")),
-    ).otherwise(F.col(sequence))
-    return df.withColumn(sequence, checked.cast(df.schema[sequence].dataType))
+        F.col(sequence).isNull(), F.raise_error(F.lit(f"change with NULL {sequence}"))
+    ).otherwise(F.lit(True))
+    return df.where(checked.cast("boolean"))
 
 
 def collapse_ties(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -72,12 +72,14 @@ def scd1(
     NULL in a newer change keeps the previous non-NULL value. ``columns`` /
     ``except_columns`` choose the stored columns; all columns still break ties.
     """
-    df = require_sequence(df, sequence)
     if truncates is not None:
+        # Everything at or before the latest truncate is discarded first, so
+        # only surviving changes must carry a sequence value.
         cut = df.where(F.coalesce(truncates, F.lit(False))).agg(F.max(sequence)).first()[0]
         df = df.where(~F.coalesce(truncates, F.lit(False)))
         if cut is not None:
             df = df.where(F.col(sequence) > F.lit(cut))
+    df = require_sequence(df, sequence)
     if ignore_null_updates:
         result = _latest_non_null(collapse_ties(df, keys, sequence), keys, sequence)
     elif deletes is not None:

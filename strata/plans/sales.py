@@ -299,7 +299,7 @@ def enriched_staged(lake: SalesLake, name: str) -> DataFrame:
     return ENRICH[name](lake.read_staged(name))
 
 
-def customers_ignoring_null_updates(lake: SalesLake, customers: DataFrame) -> DataFrame:
+def customers_ignoring_null_updates(customers: DataFrame) -> DataFrame:
     """Current customers where a NULL in a newer change keeps the previous
     non-NULL value. Reads the source rows with a key and a change time."""
     rows = customers_enriched(

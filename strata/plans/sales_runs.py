@@ -18,7 +18,8 @@ from strata.plans import sales
 from strata.streaming.flows import StreamSource
 
 _lock = threading.RLock()
-_refreshed: dict[tuple[str, str], sales.SalesLake] = {}
+_staged: dict[tuple[str, str], sales.SalesLake] = {}
+_refreshed: dict[tuple[str, str], sales.SalesLake | Exception] = {}
 
 
 def new_lake(spark: SparkSession, folder: str, prefix: str = "sales") -> sales.SalesLake:
@@ -27,21 +28,47 @@ def new_lake(spark: SparkSession, folder: str, prefix: str = "sales") -> sales.S
     return sales.open_lake(spark, root, sales.sources_in_folder(folder))
 
 
-def refreshed_lake(spark: SparkSession, folder: str) -> sales.SalesLake:
-    """A lake on which the full sales flow has run over all available input."""
+def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, folder.rstrip("/")
+
+
+def staged_lake(spark: SparkSession, folder: str) -> sales.SalesLake:
+    """A lake whose three staged datasets hold all available input."""
     with _lock:
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-        lake = _refreshed.get(key)
-        if lake is None:
+        key = _key(spark, folder)
+        if key not in _staged:
             lake = new_lake(spark, folder)
-            sales.refresh(lake)
-            _refreshed[key] = lake
-        return lake
+            for name in sales.STAGED:
+                sales.stage_dataset(lake, name)
+            _staged[key] = lake
+        return _staged[key]
+
+
+def refreshed_lake(spark: SparkSession, folder: str) -> sales.SalesLake:
+    """The staged lake after the change targets and the business totals ran.
+
+    A failure (for example a change without a sequence value) is kept and
+    raised again for every later dataset that depends on the targets.
+    """
+    with _lock:
+        key = _key(spark, folder)
+        if key not in _refreshed:
+            lake = staged_lake(spark, folder)
+            try:
+                sales.refresh(lake)
+                _refreshed[key] = lake
+            except Exception as exc:
+                _refreshed[key] = exc
+        got = _refreshed[key]
+        if isinstance(got, Exception):
+            raise got
+        return got
 
 
 def _dataset(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return refreshed_lake(spark, folder).read(name)
+        lake = staged_lake(spark, folder) if name in sales.STAGED else refreshed_lake(spark, folder)
+        return lake.read(name)
 
     run.__name__ = name
     run.__doc__ = f"The stored {name} dataset after one run of the sales flow."
@@ -71,7 +98,7 @@ def business_sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.expectation_metrics(refreshed_lake(spark, folder))
+    return sales.expectation_metrics(staged_lake(spark, folder))
 
 
 def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,16 +107,16 @@ def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_ignore_null_updates(spark: SparkSession, folder: str) -> DataFrame:
-    lake = refreshed_lake(spark, folder)
-    return sales.customers_ignoring_null_updates(lake, lake.sources["customers"].read_batch(spark))
+    customers = sales.sources_in_folder(folder)["customers"].read_batch(spark)
+    return sales.customers_ignoring_null_updates(customers)
 
 
 def dim_customers_region_history(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.customer_region_history(refreshed_lake(spark, folder))
+    return sales.customer_region_history(staged_lake(spark, folder))
 
 
 def current_customers_subset(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.customers_subset(refreshed_lake(spark, folder))
+    return sales.customers_subset(staged_lake(spark, folder))
 
 
 def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
