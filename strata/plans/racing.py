@@ -324,11 +324,20 @@ def deliveries_loaded(lake: RacingLake) -> DataFrame:
 
 
 def _touched_seasons(lake: RacingLake, file_date: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """All presentation rows of the seasons a delivery touched.
+
+    The seasons come from the delivery's own rows. The races of those seasons
+    are found from two narrow columns (race_id, race_year); the wide read then
+    goes through a semi-join on ``race_id``, the table's partition column, so
+    dynamic partition pruning reads only the touched seasons' partitions.
+    """
     rr = lake.spark.table(lake.presentation_table("race_results"))
     if file_date is None:
         return rr, None
     seasons = rr.where(F.col("file_date") == file_date).select("race_year").distinct()
-    return standings.restrict_to_keys(rr, seasons, "race_year"), seasons
+    season_races = standings.restrict_to_keys(rr.select("race_id", "race_year"), seasons, "race_year")
+    rows = standings.restrict_to_keys(rr, season_races.select("race_id"), "race_id")
+    return standings.restrict_to_keys(rows, seasons, "race_year"), seasons
 
 
 def driver_standings_rows(lake: RacingLake, file_date: str | None = None) -> DataFrame:
