@@ -223,35 +223,59 @@ class ChangeTarget:
 def apply_changes_batch(
     spark: SparkSession, target: ChangeTarget, changes: DataFrame, staging_root: str
 ) -> None:
-    """Fold one batch of changes into the target (idempotent)."""
+    """Fold one batch of changes into the target (idempotent).
+
+    Keys the target does not hold yet are appended; only the buckets holding
+    keys that already exist are recomputed and rewritten. A fact fed mostly by
+    new keys therefore costs its new rows, not a rewrite of the table. A batch
+    that runs again after a stop finds the keys it appended before and folds
+    them in a rewrite, where equal changes collapse, so nothing is doubled.
+    """
     tables.recover_path_rewrites(spark, target.path, staging_root)
     changes = cdc.require_sequence(changes, target.sequence).withColumn(BUCKET, target.bucket())
-    touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    out_schema = target.output_schema(changes.drop(BUCKET).schema)
-    if fs.exists(spark, target.path):
-        stored = spark.read.parquet(target.path).where(F.col(BUCKET).isin(touched))
-    else:
-        stored = spark.createDataFrame(
-            [], T.StructType([*out_schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        )
+    keys = list(target.keys)
+    changes = changes.persist()
+    try:
+        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        if fs.exists(spark, target.path):
+            stored = spark.read.parquet(target.path).where(F.col(BUCKET).isin(touched))
+        else:
+            out_schema = target.output_schema(changes.drop(BUCKET).schema)
+            stored = spark.createDataFrame(
+                [], T.StructType([*out_schema.fields, T.StructField(BUCKET, T.IntegerType())])
+            )
+        stored_keys = stored.select(*keys).distinct()
+        known = changes.join(stored_keys, keys, "left_semi")
+        rewrite = sorted(r[0] for r in known.select(BUCKET).distinct().collect())
+        fresh = changes.join(stored_keys, keys, "left_anti").where(~F.col(BUCKET).isin(rewrite))
+        fresh_rows = _fold(fresh, stored.limit(0), target)
+        if not fresh_rows.isEmpty():
+            fresh_rows.select(*stored.columns).write.mode("append").partitionBy(BUCKET).parquet(target.path)
+        if rewrite:
+            in_rewrite = changes.where(F.col(BUCKET).isin(rewrite))
+            rows = _fold(in_rewrite, stored.where(F.col(BUCKET).isin(rewrite)), target)
+            tables.rewrite_path_partitions(
+                spark, target.path, rows.select(*stored.columns), staging_root=staging_root,
+                partition_col=BUCKET,
+            )
+    finally:
+        changes.unpersist()
+
+
+def _fold(changes: DataFrame, stored: DataFrame, target: ChangeTarget) -> DataFrame:
+    """The new content of ``stored``'s buckets after ``changes``."""
     keys = list(target.keys)
     if target.scd_type == 1:
         both = stored.select(*changes.columns).unionByName(changes)
-        rows = cdc.latest_per_key(both, keys, target.sequence)
-    else:
-        batch_keys = changes.select(*keys).distinct()
-        stored_touched = stored.join(batch_keys, keys, "left_semi")
-        untouched = stored.join(batch_keys, keys, "left_anti")
-        history_in = cdc.as_changes(stored_touched).select(*changes.columns).unionByName(changes)
-        history = cdc.scd2(history_in.drop(BUCKET), keys, target.sequence).withColumn(
-            BUCKET, target.bucket()
-        )
-        rows = untouched.unionByName(history.select(*untouched.columns))
-    tables.rewrite_path_partitions(
-        spark, target.path, rows, staging_root=staging_root, partition_col=BUCKET
-    )
+        return cdc.latest_per_key(both, keys, target.sequence)
+    batch_keys = changes.select(*keys).distinct()
+    stored_touched = stored.join(batch_keys, keys, "left_semi")
+    untouched = stored.join(batch_keys, keys, "left_anti")
+    history_in = cdc.as_changes(stored_touched).select(*changes.columns).unionByName(changes)
+    history = cdc.scd2(history_in.drop(BUCKET), keys, target.sequence).withColumn(BUCKET, target.bucket())
+    return untouched.unionByName(history.select(*untouched.columns))
 
 
 def apply_changes(

@@ -111,3 +111,19 @@ def test_result_does_not_depend_on_batch_split_or_order(spark, workdir, scd_type
         spark.createDataFrame(changes, CUST), ["customer_id"], "last_updated"
     )
     assert rows(direct) == rows(whole)
+
+
+def test_new_keys_are_appended_without_rewriting_stored_files(spark, workdir):
+    import glob
+    import os
+
+    target = flows.ChangeTarget("t", f"{workdir}/target", ("customer_id",), "last_updated", 1, 2)
+    first = spark.createDataFrame([(k, "A", "East", ts(1)) for k in range(1, 9)], CUST)
+    flows.apply_changes_batch(spark, target, first, f"{workdir}/staging")
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{workdir}/target/*/*.parquet")}
+    fresh = spark.createDataFrame([(k, "B", "West", ts(2)) for k in range(9, 13)], CUST)
+    flows.apply_changes_batch(spark, target, fresh, f"{workdir}/staging")
+    assert all(os.path.getmtime(f) == m for f, m in before.items())
+    assert target.read(spark).count() == 12
+    flows.apply_changes_batch(spark, target, fresh, f"{workdir}/staging")  # the same batch again
+    assert rows(target.read(spark)) == rows(cdc.latest_per_key(first.unionByName(fresh), ["customer_id"], "last_updated"))
