@@ -113,20 +113,6 @@ def _take_source_rows(joined: DataFrame, target: DataFrame) -> DataFrame:
     return joined.selectExpr(*exprs)
 
 
-def check_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise when a stored row would be matched by more than one source row."""
-    present = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        present = present & F.col(k).isNotNull()
-    repeated = source.where(present).groupBy(*keys).count().where(F.col("count") > 1)
-    clash = repeated.join(target.select(*keys), list(keys), "left_semi")
-    if not clash.isEmpty():
-        sample = clash.first()
-        raise MergeConflictError(
-            f"several source rows match one stored row; first key: {sample.asDict()}"
-        )
-
-
 def _touched_partitions(
     spark: SparkSession, table: str, source: DataFrame, keys: Sequence[str], partition_col: str
 ) -> list:

@@ -417,7 +417,8 @@ def calculated_race_results(lake: RacingLake, file_date: str, clock=None) -> tup
     name = lake.presentation_table("calculated_race_results")
     tables.typed_table(spark, name, CALCULATED_DDL, partition_by="race_year")
     now = F.lit(conform.load_clock(clock)).cast("timestamp")
-    source = calculated_source(lake, file_date)
+    # Counted here and merged below: computed once.
+    source = calculated_source(lake, file_date).persist()
     source_rows = source.count()
     merge.upsert_table(
         spark, name, source, ["race_id", "driver_id"],
@@ -440,6 +441,7 @@ def calculated_race_results(lake: RacingLake, file_date: str, clock=None) -> tup
             "created_date": now,
         },
     )
+    source.unpersist()
     target_rows = spark.table(name).count()
     line = spark.createDataFrame(
         [(source_rows, target_rows, file_date)],

@@ -63,3 +63,15 @@ def test_history_join_modes(spark):
     assert totals("all") == {"East": 25.0, "West": 25.0}
     assert totals("current") == {"West": 25.0}
     assert totals("as_of") == {"East": 20.0, "West": 5.0}
+
+
+def test_sales_totals_combine_before_the_shuffle(spark):
+    t = dt.datetime(2024, 1, 1)
+    fact = spark.createDataFrame(
+        [(1, 7, Decimal("1.00"), t)], "customer_id bigint, product_id bigint, total_amount decimal(23,2), sale_timestamp timestamp"
+    )
+    dim_c = spark.createDataFrame([(1, "East", t, t, None)], "customer_id bigint, region string, last_updated timestamp, valid_from timestamp, valid_to timestamp")
+    dim_p = spark.createDataFrame([(7, "Books", t, t, None)], "product_id bigint, category string, last_updated timestamp, valid_from timestamp, valid_to timestamp")
+    plan = history.totals_by_region_and_category(fact, dim_c, dim_p, "all")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_sum") >= 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -187,3 +187,10 @@ def test_delivery_filter_reaches_the_scan(spark, raw, workdir):
     plan = racing.race_results_rows(lake, D1)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date,2021-03-21)" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_season_recompute_reads_only_touched_partitions(spark, raw, workdir):
+    lake = _lake(spark, raw, workdir, "r")
+    _replay(lake, [D1, D2])
+    plan = racing.driver_standings_rows(lake, D2)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(race_id" in plan
