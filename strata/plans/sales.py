@@ -18,6 +18,7 @@ checkpoint, so a stopped flow resumes where it left off.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -105,6 +106,11 @@ TARGETS = {
 }
 
 
+# Target size of one change-target bucket, and the most buckets a target gets.
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+
 @dataclass(frozen=True)
 class SalesLake:
     """Sources and the folder holding every sales dataset and checkpoint."""
@@ -135,7 +141,23 @@ class SalesLake:
 
     def target(self, name: str) -> ChangeTarget:
         _, keys, seq, scd = TARGETS[name]
-        return ChangeTarget(name, f"{self.root}/{name}", keys, seq, scd, self.buckets)
+        path = f"{self.root}/{name}"
+        return ChangeTarget(name, path, keys, seq, scd, self.bucket_count(name))
+
+    def bucket_count(self, name: str) -> int:
+        """Hash buckets of a change target: recorded when the target is first
+        maintained, sized from its staged input (about ``BUCKET_BYTES`` per
+        bucket, never fewer than ``buckets``) and fixed afterwards."""
+        layout = f"{self.root}/_layouts/{name}.json"
+        if fs.exists(self.spark, layout):
+            return int(json.loads(fs.read_text(self.spark, layout))["buckets"])
+        staged_bytes = fs.size(self.spark, f"{self.root}/{TARGETS[name][0]}")
+        return max(self.buckets, min(MAX_BUCKETS, -(-staged_bytes // BUCKET_BYTES)))
+
+    def record_layout(self, name: str) -> None:
+        layout = f"{self.root}/_layouts/{name}.json"
+        if not fs.exists(self.spark, layout):
+            fs.write_text(self.spark, layout, json.dumps({"buckets": self.bucket_count(name)}))
 
     def enriched_schema(self, staged_name: str) -> T.StructType:
         empty = self.spark.createDataFrame([], self.source_schema(staged_name))
@@ -216,6 +238,7 @@ def stage_sales(lake: SalesLake) -> DataFrame:
 def maintain_target(lake: SalesLake, name: str) -> DataFrame:
     """Fold the staged changes not yet seen by this target into it."""
     staged_name = TARGETS[name][0]
+    lake.record_layout(name)
     stream = lake.staged(staged_name).read_stream(lake.spark, lake.source_schema(staged_name))
     view = flows.transform_stream(stream, ENRICH[staged_name])
     flows.apply_changes(lake.spark, view, lake.target(name), lake.checkpoint(name), lake.staging_root)

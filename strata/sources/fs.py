@@ -53,3 +53,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the current run (staging data)."""
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (0 when it is absent)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())

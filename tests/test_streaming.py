@@ -84,3 +84,14 @@ def test_stream_views_use_no_python_workers(spark):
     df = spark.createDataFrame([_sale(1, 2, "1.50", 0)], SALE)
     plan = sales.sales_enriched(df).withColumn("x", F.col("total_amount"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_change_target_layout_is_recorded_once(spark, workdir):
+    src = f"{workdir}/src"
+    spark.createDataFrame([(1, "a", "East", T)], "customer_id bigint, customer_name string, region string, last_updated timestamp").write.parquet(f"{src}/customers")
+    lake = sales.open_lake(spark, f"{workdir}/lake", {"customers": StreamSource(folder=f"{src}/customers")}, buckets=3)
+    sales.stage_dataset(lake, "customers_staged")
+    sales.maintain_target(lake, "transformed_customers")
+    assert lake.bucket_count("transformed_customers") == 3
+    bigger = sales.open_lake(spark, f"{workdir}/lake", lake.sources, buckets=5)
+    assert bigger.bucket_count("transformed_customers") == 3  # fixed once recorded
