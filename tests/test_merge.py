@@ -152,3 +152,15 @@ def test_column_wise_merge_keeps_unlisted_columns(spark, workdir):
     merge.upsert_table(spark, t, src2, ["k"], staging_root=f"{workdir}/s", update=upd, insert=ins)
     # a is truncated to the target's INT; b keeps its stored value.
     assert rows(spark.table(t)) == [(1, 12, "x", dt.date(2021, 1, 1), dt.date(2021, 1, 2))]
+
+
+def test_external_table_reads_the_stored_files(spark, workdir):
+    db = _db(spark, workdir)
+    df = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, None, None)], SCHEMA)
+    by_name, by_path, managed = racing.results_external_table(
+        spark, df, f"{db}.managed", f"{db}.ext", f"{workdir}/files"
+    )
+    assert rows(by_name) == rows(by_path) == rows(managed) == rows(df)
+    assert by_name.dtypes == by_path.dtypes == managed.dtypes
+    spark.sql(f"DROP TABLE {db}.ext")
+    assert rows(spark.read.parquet(f"{workdir}/files")) == rows(df)  # the files stay

@@ -194,3 +194,16 @@ def test_season_recompute_reads_only_touched_partitions(spark, raw, workdir):
     _replay(lake, [D1, D2])
     plan = racing.driver_standings_rows(lake, D2)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression(race_id" in plan
+
+
+def test_delivery_load_stops_at_the_first_failed_feed(spark, raw, workdir, tmp_path):
+    import shutil
+
+    broken = str(tmp_path / "raw")
+    shutil.copytree(raw, broken)
+    os.remove(f"{broken}/{D1}/pit_stops.json")  # a delivery without its pit stop feed
+    lake = _lake(spark, broken, workdir, "r")
+    with pytest.raises(racing.DeliveryLoadError, match="pit_stops"):
+        racing.ingest_delivery(lake, D1, "test feed", CLOCK)
+    assert spark.catalog.tableExists(lake.processed_table("results"))
+    assert not spark.catalog.tableExists(lake.processed_table("lap_times"))
