@@ -234,15 +234,20 @@ INGESTERS = {
 }
 
 
-def ingest_delivery(lake: RacingLake, file_date: str, data_source: str, clock=None) -> DataFrame:
+def ingest_delivery(
+    lake: RacingLake, file_date: str, data_source: str, clock=None, report: bool = True
+) -> DataFrame | None:
     """Load the eight feeds of one delivery in order; stop at the first
-    failure. Returns rows per processed table afterwards."""
+    failure. Returns rows per processed table afterwards (``report=False``
+    skips the counts, as a replay of many deliveries does)."""
     clock = conform.load_clock(clock)
     for feed in PROCESSED_TABLES:
         try:
             INGESTERS[feed](lake, file_date, data_source, clock)
         except Exception as exc:
             raise DeliveryLoadError(f"loading {feed} of delivery {file_date} failed: {exc}") from exc
+    if not report:
+        return None
     return table_sizes(lake.spark, [(t, lake.processed_table(t)) for t in PROCESSED_TABLES])
 
 
@@ -478,7 +483,7 @@ def full_refresh(
     tables.drop_layer(spark, lake.presentation)
     lake.create_layers()
     for d in deliveries:
-        ingest_delivery(lake, d, data_source, clock)
+        ingest_delivery(lake, d, data_source, clock, report=False)
         refresh_presentation(lake, d, clock)
     named = [(t, lake.processed_table(t)) for t in PROCESSED_TABLES]
     named += [(t, lake.presentation_table(t)) for t in PRESENTATION_TABLES]
