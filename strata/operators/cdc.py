@@ -71,7 +71,10 @@ def scd1(
     flagged change is discarded, across all keys. ``ignore_null_updates``: a
     NULL in a newer change keeps the previous non-NULL value. ``columns`` /
     ``except_columns`` choose the stored columns; all columns still break ties.
+    ``deletes`` and ``ignore_null_updates`` can't be combined.
     """
+    if deletes is not None and ignore_null_updates:
+        raise ValueError("deletes and ignore_null_updates can't be combined")
     if truncates is not None:
         # Everything at or before the latest truncate is discarded first, so
         # only surviving changes must carry a sequence value.
@@ -119,7 +122,10 @@ def scd2(
     sequence: str,
     *,
     track: Sequence[str] | None = None,
+    track_except: Sequence[str] | None = None,
     deletes: Column | None = None,
+    columns: Sequence[str] | None = None,
+    except_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Version history per key with ``valid_from`` and ``valid_to``.
 
@@ -132,7 +138,24 @@ def scd2(
 
     The history of a key is computed from all of its changes, so a late change
     splits the interval it falls in or revives a collapsed version.
+    ``track_except`` tracks all columns but the named ones and the sequence
+    column. ``columns`` / ``except_columns`` choose the stored columns.
+    ``deletes`` can't be combined with tracked columns.
     """
+    if track_except is not None:
+        if track is not None:
+            raise ValueError("give either track or track_except")
+        track = [c for c in df.columns if c not in {*keys, *track_except, sequence}]
+    if deletes is not None and track is not None:
+        raise ValueError("deletes can't be combined with tracked columns")
+    if columns is not None:
+        columns = [*columns, VALID_FROM, VALID_TO]
+    return _choose_columns(_versions(df, keys, sequence, track, deletes), keys, columns, except_columns)
+
+
+def _versions(
+    df: DataFrame, keys: Sequence[str], sequence: str, track: Sequence[str] | None, deletes: Column | None
+) -> DataFrame:
     df = collapse_ties(require_sequence(df, sequence), keys, sequence)
     by_key = Window.partitionBy(*keys).orderBy(F.col(sequence))
     if deletes is not None:
@@ -183,11 +206,3 @@ def _tracked_history(
 def as_changes(history: DataFrame) -> DataFrame:
     """Stored default-mode versions back as the changes they came from."""
     return history.drop(VALID_FROM, VALID_TO)
-
-
-def touched_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return batch.select(*keys).distinct()
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)

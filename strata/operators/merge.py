@@ -194,24 +194,21 @@ def _merge_into(
         F.count_if(F.col(ACTION) == AMBIGUOUS).alias("ambiguous"),
     ).drop(ACTION)
 
+    extra = {}
+
     def _validate() -> None:
-        if int(counts.get.get("ambiguous", 0)):
+        got = counts.get
+        if int(got.get("ambiguous", 0)):
             raise MergeConflictError(
                 f"several source rows match one stored row of {table}; nothing was written"
             )
+        # Part of the manifest, so that a stopped merge still gets its history line.
+        extra["inserted"], extra["updated"] = int(got.get("inserted", 0)), int(got.get("updated", 0))
 
-    extra = {}
     if history_table:
         extra["history_table"] = history_table
         extra["version"] = _next_version(spark, history_table)
 
-    def _record(manifest: dict) -> None:
-        got = counts.get
-        manifest["extra"]["inserted"] = int(got.get("inserted", 0))
-        manifest["extra"]["updated"] = int(got.get("updated", 0))
-        if before_apply is not None:
-            before_apply(manifest)
-
     manifest = tables.rewrite_partitions(
         spark,
         table,
@@ -221,7 +218,7 @@ def _merge_into(
         touched=touched if partition_col not in keys else None,
         extra=extra,
         validate=_validate,
-        before_apply=_record,
+        before_apply=before_apply,
     )
     inserted = manifest["extra"]["inserted"]
     updated = manifest["extra"]["updated"]
@@ -326,14 +323,8 @@ def update_path(
     *,
     staging_root: str,
 ) -> None:
-    """The same update on data addressed by path: the new rows are staged in a
-    folder of their own, then written over the path."""
-    import uuid
-
-    from strata.sources import fs
-
-    stage = f"{staging_root.rstrip('/')}/_paths/{uuid.uuid4().hex}"
+    """The same update on data addressed by path. Like a table's, the rewrite is
+    staged with a manifest and finished by the next call if this one stops."""
+    tables.recover_path_rewrites(spark, path, staging_root)
     rows = updated_rows(spark.read.parquet(path), where, assignments)
-    rows.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    fs.delete_own(spark, stage)
+    tables.rewrite_path_partitions(spark, path, rows, staging_root=staging_root)

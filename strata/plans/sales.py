@@ -345,9 +345,11 @@ def customer_history_with_deletes(lake: SalesLake, is_delete: Column) -> DataFra
 
 def products_with_truncates(lake: SalesLake, is_truncate: Column) -> DataFrame:
     """Current products after discarding every change at or before the latest
-    flagged truncate."""
-    rows = enriched_staged(lake, "products_staged")
-    return cdc.scd1(rows, ["product_id"], "last_updated", truncates=is_truncate)
+    flagged truncate. The flag sees the price as staged, before it is cut to
+    whole units."""
+    flagged = lake.read_staged("products_staged").withColumn("_truncate", is_truncate)
+    latest = cdc.scd1(products_enriched(flagged), ["product_id"], "last_updated", truncates=F.col("_truncate"))
+    return latest.drop("_truncate")
 
 
 def customer_region_history(lake: SalesLake) -> DataFrame:

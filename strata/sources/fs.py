@@ -21,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     fs, hpath = _fs(spark, path)

@@ -201,7 +201,8 @@ def recover_rewrites(
 
     Staged folders without a manifest never reached the overwrite and are
     ignored. Finished folders are marked done rather than removed, since they
-    were made by an earlier run. Returns how many rewrites were finished.
+    were made by an earlier run; so are those of a table that was dropped
+    since. Returns how many rewrites were finished.
     """
     base = _staging_dir(staging_root, _target_name(table, path))
     finished = 0
@@ -209,6 +210,9 @@ def recover_rewrites(
         stage = f"{base}/{name}"
         if fs.exists(spark, f"{stage}/{_DONE}") or not fs.exists(spark, f"{stage}/{_MANIFEST}"):
             continue
+        if table and not spark.catalog.tableExists(table):
+            fs.write_text(spark, f"{stage}/{_DONE}", "")
+            continue
         manifest = json.loads(fs.read_text(spark, f"{stage}/{_MANIFEST}"))
         _apply(spark, stage, manifest)
         fs.write_text(spark, f"{stage}/{_DONE}", "")

@@ -31,12 +31,16 @@ from strata.sources import fs, tables
 
 BATCH = "batch_id"
 BUCKET = "_bucket"
+#: File streams skip files much older than the newest one unless told otherwise;
+#: a copied file may keep any old time stamp.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
 class StreamSource:
     """An append-only table: ``table`` names a catalog table; otherwise
-    ``folder`` holds Parquet files, optionally narrowed to ``file_glob``."""
+    ``folder`` holds Parquet files, optionally narrowed to ``file_glob``. A
+    table stored as a folder of part files is read from that folder."""
 
     folder: str | None = None
     file_glob: str | None = None
@@ -48,13 +52,17 @@ class StreamSource:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return cls(folder=folder, file_glob=name)
 
+    def _place(self, spark: SparkSession) -> tuple[str, dict[str, str]]:
+        """The folder to read and the reader options that narrow it."""
+        if self.file_glob and fs.is_dir(spark, f"{self.folder}/{self.file_glob}"):
+            return f"{self.folder}/{self.file_glob}", {}
+        return self.folder, {"pathGlobFilter": self.file_glob} if self.file_glob else {}
+
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.table:
             return spark.table(self.table)
-        reader = spark.read
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader.parquet(self.folder)
+        folder, options = self._place(spark)
+        return spark.read.options(**options).parquet(folder)
 
     def schema(self, spark: SparkSession) -> T.StructType:
         return self.read_batch(spark).schema
@@ -62,12 +70,11 @@ class StreamSource:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.table:
             return spark.readStream.table(self.table)
-        reader = spark.readStream.schema(self.schema(spark))
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
+        folder, options = self._place(spark)
+        reader = spark.readStream.schema(self.schema(spark)).options(**options, **ANY_AGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        return reader.parquet(folder)
 
 
 def run_until_caught_up(stream_writer, checkpoint: str):
@@ -101,7 +108,8 @@ class StagedDataset:
 
     def read_stream(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-        return spark.readStream.schema(with_batch).parquet(self.path).drop(BATCH)
+        fs.make_dir(spark, self.path)  # a source may have no rows yet
+        return spark.readStream.schema(with_batch).options(**ANY_AGE).parquet(self.path).drop(BATCH)
 
     def metrics(self, spark: SparkSession) -> DataFrame:
         """Rule counts summed over all batches: one row per rule."""

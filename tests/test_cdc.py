@@ -127,3 +127,14 @@ def test_new_keys_are_appended_without_rewriting_stored_files(spark, workdir):
     assert target.read(spark).count() == 12
     flows.apply_changes_batch(spark, target, fresh, f"{workdir}/staging")  # the same batch again
     assert rows(target.read(spark)) == rows(cdc.latest_per_key(first.unionByName(fresh), ["customer_id"], "last_updated"))
+
+
+def test_history_options_are_combined_or_refused(spark):
+    changes = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "y", 2), (1, "b", "y", 3)], "id int, region string, name string, at int")
+    found = cdc.scd2(changes, ["id"], "at", track_except=["name"], columns=["region"])
+    assert found.columns == ["id", "region", "valid_from", "valid_to"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1, 3), (1, "b", 3, None)]
+    with pytest.raises(ValueError):
+        cdc.scd2(changes, ["id"], "at", track=["region"], deletes=F.col("at") == 2)
+    with pytest.raises(ValueError):
+        cdc.scd1(changes, ["id"], "at", ignore_null_updates=True, deletes=F.col("at") == 2)

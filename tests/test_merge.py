@@ -164,3 +164,36 @@ def test_external_table_reads_the_stored_files(spark, workdir):
     assert by_name.dtypes == by_path.dtypes == managed.dtypes
     spark.sql(f"DROP TABLE {db}.ext")
     assert rows(spark.read.parquet(f"{workdir}/files")) == rows(df)  # the files stay
+
+
+def test_stopped_first_merge_keeps_its_history_line(spark, workdir):
+    db = _db(spark, workdir)
+    t, log, staging = f"{db}.stopped", f"{db}.stopped_log", f"{workdir}/staging"
+    tables.typed_table(spark, t, "k bigint, v string")
+    source = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+
+    def stop(_manifest):
+        raise RuntimeError("stopped after staging")
+
+    with pytest.raises(RuntimeError):
+        merge.upsert_table(spark, t, source, ["k"], staging_root=staging, history_table=log, before_apply=stop)
+    tables.recover_rewrites(spark, t, staging)
+    merge.recover_history(spark, log, staging)
+    assert rows(merge.load_history(spark, log)) == [(1, "MERGE", 2, 0)]
+
+
+def test_rewrites_of_a_dropped_table_do_not_return(spark, workdir):
+    db = _db(spark, workdir)
+    t, staging = f"{db}.dropped", f"{workdir}/staging"
+    tables.typed_table(spark, t, "k bigint, v string")
+
+    def stop(_manifest):
+        raise RuntimeError("stopped after staging")
+
+    with pytest.raises(RuntimeError):
+        merge.upsert_table(spark, t, spark.createDataFrame([(1, "old")], "k bigint, v string"), ["k"],
+                           staging_root=staging, before_apply=stop)
+    spark.sql(f"DROP TABLE {t}")
+    assert tables.recover_rewrites(spark, t, staging) == 0
+    tables.typed_table(spark, t, "k bigint, v string")
+    assert tables.recover_rewrites(spark, t, staging) == 0 and spark.table(t).count() == 0

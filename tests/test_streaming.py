@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -95,3 +96,28 @@ def test_change_target_layout_is_recorded_once(spark, workdir):
     assert lake.bucket_count("transformed_customers") == 3
     bigger = sales.open_lake(spark, f"{workdir}/lake", lake.sources, buckets=5)
     assert bigger.bucket_count("transformed_customers") == 3  # fixed once recorded
+
+
+def test_source_reads_a_folder_of_part_files_of_any_age(spark, workdir):
+    path = f"{workdir}/customers.parquet"
+    spark.range(30).repartition(3).write.parquet(path)
+    source = StreamSource.parquet_file(path)
+
+    def read():
+        target = source.read(spark).writeStream.format("parquet").option("path", f"{workdir}/out")
+        flows.run_until_caught_up(target, f"{workdir}/checkpoint")
+        return spark.read.parquet(f"{workdir}/out").count()
+
+    assert source.read_batch(spark).count() == 30 and read() == 30
+    spark.range(30, 31).coalesce(1).write.mode("append").parquet(path)
+    newest = max((os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")), key=os.path.getmtime)
+    old = os.path.getmtime(newest) - 30 * 86400
+    os.utime(newest, (old, old))
+    assert read() == 31
+
+
+def test_staged_dataset_without_rows_can_be_streamed(spark, workdir):
+    staged = flows.StagedDataset("s", f"{workdir}/none", f"{workdir}/quality", {})
+    rows_in = staged.read_stream(spark, spark.range(1).schema)
+    flows.run_until_caught_up(rows_in.writeStream.format("noop"), f"{workdir}/checkpoint")
+    assert staged.read(spark, spark.range(1).schema).count() == 0
