@@ -27,7 +27,6 @@ LEVELS = 3
 RECALL = 0.999
 BUCKET = 200  # larger buckets split again
 CANDIDATE = 0.6  # share of equal tokens, four deviations under SIMILARITY
-NEARLY_EQUAL = 0.95
 BLOCK = 1000  # sets compared at once
 _SEEDS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64))
 
@@ -113,20 +112,21 @@ def _each_pair(rows: pd.DataFrame):
 
 
 def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between sets of a bucket whose tokens agree often enough. A set
-    that nearly equals another needs no comparisons of its own: whatever is
-    similar to it is a candidate of the other."""
+    """The sets of a bucket that are connected by pairs whose tokens agree
+    often enough, each linked to one of them: never more links than sets."""
     found = [np.empty((0, 2), np.int64)]
     for part in _each_pair(rows):
         ids = part["set_id"].to_numpy()
         tokens = np.frombuffer(b"".join(part["tokens"]), np.uint32).reshape(-1, TOKENS)
         left = np.arange(len(ids))
         while len(left) > 1:
-            first, left = left[0], left[1:]
-            agree = (tokens[left] == tokens[first]).mean(axis=1)
-            near = ids[left[agree >= CANDIDATE]]
-            found.append(np.column_stack([np.full(len(near), ids[first]), near]))
-            left = left[agree < NEARLY_EQUAL]
+            root, left = left[0], left[1:]
+            todo = [root]
+            while todo and len(left):
+                near = (tokens[left] == tokens[todo.pop()]).mean(axis=1) >= CANDIDATE
+                found.append(np.column_stack([np.full(near.sum(), ids[root]), ids[left[near]]]))
+                todo += left[near].tolist()
+                left = left[~near]
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
 
 
