@@ -10,6 +10,7 @@ surroundings, where each window learns whether a smaller key holds it.
 from __future__ import annotations
 
 import hashlib
+from zlib import decompress
 
 import numpy as np
 import pandas as pd
@@ -87,7 +88,7 @@ def _first_holders(codes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.
 
 def _seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     """For every record of a bucket, which of its windows a smaller key holds, as bits."""
-    records = np.frombuffer(b"".join(rows["extra"]), RECORD)
+    records = np.frombuffer(b"".join(map(decompress, rows["extra"])), RECORD)
     names = np.frombuffer(b"".join(rows["codes"]), np.uint64)
     earlier = np.zeros(len(records), np.uint64)
     codes, keys, record, offset = _windows(records)

@@ -10,6 +10,7 @@ more than one per block.
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import compress
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ def sent_rows(
     block: int, buckets: int, codes: np.ndarray, extra: np.ndarray | None = None, by: np.ndarray | None = None
 ) -> pd.DataFrame:
     """Distinct codes of a block, one row per bucket. ``extra`` holds a row for
-    each code; ``by`` are the codes that choose the buckets, if not the codes themselves."""
+    each code, compressed; ``by`` are the codes that choose the buckets, if not the codes themselves."""
     target = ((codes if by is None else by) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(target, kind="stable")
     bucket = target[order]
@@ -48,7 +49,7 @@ def sent_rows(
             "block": block,
             "bucket": bucket[begins].astype("int32"),
             "codes": [codes[p].tobytes() for p in parts] if len(codes) else [],
-            "extra": [b"" if extra is None else extra[p].tobytes() for p in parts] if len(codes) else [],
+            "extra": [b"" if extra is None else compress(extra[p].tobytes(), 1) for p in parts] if len(codes) else [],
         }
     ).astype({"block": "int32"})
 
