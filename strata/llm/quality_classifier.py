@@ -26,6 +26,7 @@ STATISTICS = (
     "symbols", "marks", "digits", "capitals", "log_line_length", "words_with_marks",
 )
 FEATURES = 192
+LEAST_SPREAD = 0.02  # so that a statistic that hardly varies in training does not decide alone
 CALIBRATION_BINS = 1000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,7 +86,7 @@ class QualityModel:
     rates: np.ndarray
 
     def features(self, x: np.ndarray) -> np.ndarray:
-        z = np.clip((x - self.mean) / self.spread, -8, 8)
+        z = np.clip((x - self.mean) / self.spread, -4, 4)
         return np.column_stack([np.cos(z @ self.waves + self.phases), np.ones(len(x))])
 
     def ridge(self, x: np.ndarray) -> np.ndarray:
@@ -111,7 +112,7 @@ def train_quality_model(rows: DataFrame, width: float = 4.0, ridge: float = 1e-3
     known = sums["n"] > 0
     model = QualityModel(
         mean=np.array([sums[f"m{i}"] if known else 0.0 for i in range(d)]),
-        spread=np.array([max(sums[f"s{i}"], 1e-3) if known else 1.0 for i in range(d)]),
+        spread=np.array([max(sums[f"s{i}"], LEAST_SPREAD) if known else 1.0 for i in range(d)]),
         waves=rng.normal(0, 1 / width, (d, FEATURES)),
         phases=rng.uniform(0, 2 * np.pi, FEATURES),
         weights=np.zeros(FEATURES + 1),
