@@ -27,6 +27,11 @@ def passes_all(rules: Rules) -> Column:
     return cond
 
 
+def failed_rules(rules: Rules) -> Column:
+    """The names of the rules that a row fails, ascending."""
+    return F.array_compact(F.array(*[F.when(~passes(rules[name]), F.lit(name)) for name in sorted(rules)]))
+
+
 def expect_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
     """Keep the rows that satisfy every rule."""
     return df.where(passes_all(rules))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import session
@@ -87,6 +87,14 @@ def results_external_table(spark: SparkSession, folder: str) -> DataFrame:
     return by_name
 
 
+def great_circle_miles(phi0: Column, lam0: Column, phi: Column, lam: Column) -> Column:
+    """Distance between two places given by latitude and longitude in radians;
+    NULL if any of them is."""
+    hav = F.sin((phi - phi0) / 2) ** 2 + F.cos(phi0) * F.cos(phi) * F.sin((lam - lam0) / 2) ** 2
+    # The least of 1 and NULL would be 1.
+    return F.when(hav.isNotNull(), F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(F.lit(1.0), hav))))
+
+
 def circuit_hops(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Great-circle miles from each race's circuit to the circuit of the
     season's previous round (NULL for a season's first race)."""
@@ -102,10 +110,7 @@ def circuit_hops(races: DataFrame, circuits: DataFrame) -> DataFrame:
     with_prev = calendar.withColumns(
         {"phi0": F.lag("phi").over(prev), "lam0": F.lag("lam").over(prev)}
     )
-    hav = F.sin((F.col("phi") - F.col("phi0")) / 2) ** 2 + F.cos("phi0") * F.cos("phi") * F.sin(
-        (F.col("lam") - F.col("lam0")) / 2
-    ) ** 2
-    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(F.lit(1.0), hav)))
+    miles = great_circle_miles(F.col("phi0"), F.col("lam0"), F.col("phi"), F.col("lam"))
     return with_prev.select("race_year", "round", "race_id", "circuit_id", miles.alias("distance_miles"))
 
 
@@ -184,8 +189,8 @@ prev AS (
   FROM cal WINDOW w AS (PARTITION BY race_year ORDER BY round, race_id)),
 hops AS (
   SELECT race_year, round, race_id, circuit_id,
-         {2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1.0,
-           pow(sin((phi - phi0) / 2), 2) + cos(phi0) * cos(phi) * pow(sin((lam - lam0) / 2), 2))))
+         CASE WHEN phi + phi0 + lam + lam0 IS NOT NULL THEN {2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1.0,
+           pow(sin((phi - phi0) / 2), 2) + cos(phi0) * cos(phi) * pow(sin((lam - lam0) / 2), 2)))) END
            AS distance_miles
   FROM prev)
 SELECT *, CAST(distance_miles * 1.60934 AS FLOAT) AS distance_km FROM hops

@@ -49,10 +49,12 @@ SALES_RULES = {
     "rule4": "quantity > 0",
 }
 
+SALES_SOURCES = ("sales_east", "sales_west")
+
 STAGED = {
     "customers_staged": (("customers",), CUSTOMER_RULES),
     "products_staged": (("products",), PRODUCT_RULES),
-    "append_sales_staged": (("sales_east", "sales_west"), SALES_RULES),
+    "append_sales_staged": (SALES_SOURCES, SALES_RULES),
 }
 
 DATASETS = (
@@ -106,6 +108,11 @@ TARGETS = {
 }
 
 
+# What depends on the list of sales sources, by dataset or flow name.
+SALES_DATASETS = (
+    "append_sales_staged", "transform_sales", "fact_sales", "business_sales", "daily_sales", "sales_quarantine",
+)
+
 # Target size of one change-target bucket, and the most buckets a target gets.
 BUCKET_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 4096
@@ -113,49 +120,66 @@ MAX_BUCKETS = 4096
 
 @dataclass(frozen=True)
 class SalesLake:
-    """Sources and the folder holding every sales dataset and checkpoint."""
+    """Sources and the folder holding every sales dataset and checkpoint.
+
+    ``sales_sources`` feed the staged sales. Another list of them has staged
+    sales, dependent datasets and checkpoints of its own, so a flow that gains a
+    source rebuilds these on its next run and keeps all others.
+    """
 
     spark: SparkSession
     root: str
     sources: Mapping[str, StreamSource]
     buckets: int = 8
+    sales_sources: tuple[str, ...] = SALES_SOURCES
     _schemas: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def staging_root(self) -> str:
         return f"{self.root}/_staging"
 
+    def _own_name(self, name: str) -> str:
+        if self.sales_sources == SALES_SOURCES or name not in SALES_DATASETS:
+            return name
+        return f"{name}_from_{'_'.join(self.sales_sources)}"
+
+    def place(self, name: str) -> str:
+        """The folder of a dataset."""
+        return f"{self.root}/{self._own_name(name)}"
+
+    def source_names(self, staged_name: str) -> tuple[str, ...]:
+        return self.sales_sources if staged_name == "append_sales_staged" else STAGED[staged_name][0]
+
     def checkpoint(self, flow: str) -> str:
-        return f"{self.root}/_checkpoints/{flow}"
+        return f"{self.root}/_checkpoints/{self._own_name(flow)}"
 
     def staged(self, name: str) -> StagedDataset:
         return StagedDataset(
-            name, f"{self.root}/{name}", f"{self.root}/_quality/{name}", dict(STAGED[name][1])
+            name, self.place(name), f"{self.root}/_quality/{self._own_name(name)}", dict(STAGED[name][1])
         )
 
     def source_schema(self, staged_name: str) -> T.StructType:
         if staged_name not in self._schemas:
-            first = STAGED[staged_name][0][0]
+            first = self.source_names(staged_name)[0]
             self._schemas[staged_name] = self.sources[first].schema(self.spark)
         return self._schemas[staged_name]
 
     def target(self, name: str) -> ChangeTarget:
         _, keys, seq, scd = TARGETS[name]
-        path = f"{self.root}/{name}"
-        return ChangeTarget(name, path, keys, seq, scd, self.bucket_count(name))
+        return ChangeTarget(name, self.place(name), keys, seq, scd, self.bucket_count(name))
 
     def bucket_count(self, name: str) -> int:
         """Hash buckets of a change target: recorded when the target is first
         maintained, sized from its staged input (about ``BUCKET_BYTES`` per
         bucket, never fewer than ``buckets``) and fixed afterwards."""
-        layout = f"{self.root}/_layouts/{name}.json"
+        layout = f"{self.root}/_layouts/{self._own_name(name)}.json"
         if fs.exists(self.spark, layout):
             return int(json.loads(fs.read_text(self.spark, layout))["buckets"])
-        staged_bytes = fs.size(self.spark, f"{self.root}/{TARGETS[name][0]}")
+        staged_bytes = fs.size(self.spark, self.place(TARGETS[name][0]))
         return max(self.buckets, min(MAX_BUCKETS, -(-staged_bytes // BUCKET_BYTES)))
 
     def record_layout(self, name: str) -> None:
-        layout = f"{self.root}/_layouts/{name}.json"
+        layout = f"{self.root}/_layouts/{self._own_name(name)}.json"
         if not fs.exists(self.spark, layout):
             fs.write_text(self.spark, layout, json.dumps({"buckets": self.bucket_count(name)}))
 
@@ -178,7 +202,7 @@ class SalesLake:
         if name in TARGETS:
             return self.read_target(name)
         if name == "business_sales":
-            path = f"{self.root}/business_sales"
+            path = self.place("business_sales")
             if not fs.exists(self.spark, path):
                 return self.spark.createDataFrame(
                     [], "region STRING, category STRING, total_sales DECIMAL(33,2)"
@@ -213,10 +237,9 @@ def sources_in_folder(folder: str) -> dict[str, StreamSource]:
 
 def stage_dataset(lake: SalesLake, name: str) -> DataFrame:
     """Stream the new source rows of a staged dataset through its rules."""
-    source_names, _ = STAGED[name]
     flows.stage(
         lake.spark,
-        [lake.sources[s] for s in source_names],
+        [lake.sources[s] for s in lake.source_names(name)],
         lake.staged(name),
         lake.checkpoint(name),
     )
@@ -283,7 +306,7 @@ def sales_totals(lake: SalesLake, mode: str = "all") -> DataFrame:
 
 def business_sales(lake: SalesLake) -> DataFrame:
     """Recompute and overwrite the totals once the upstream flows are done."""
-    path = f"{lake.root}/business_sales"
+    path = lake.place("business_sales")
     tables.recover_path_rewrites(lake.spark, path, lake.staging_root)
     tables.rewrite_path_partitions(lake.spark, path, sales_totals(lake, "all"), staging_root=lake.staging_root)
     return lake.spark.read.parquet(path)

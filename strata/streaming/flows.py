@@ -128,7 +128,7 @@ def _partition_exists(spark: SparkSession, path: str, batch_id: int) -> bool:
     return fs.exists(spark, f"{path}/{BATCH}={batch_id}")
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -153,7 +153,7 @@ def stage_batch(spark: SparkSession, dataset: StagedDataset, batch: DataFrame, b
     else:
         obs = Observation(f"rules_{dataset.name}_{batch_id}")
         observed = batch.observe(obs, *quality.rule_counts(batch, rules))
-        _write_batch_partition(observed.where(quality.passes_all(rules)), dataset.path, batch_id)
+        write_batch_partition(observed.where(quality.passes_all(rules)), dataset.path, batch_id)
         counts = obs.get
     line = spark.createDataFrame(
         [
@@ -168,7 +168,7 @@ def stage_batch(spark: SparkSession, dataset: StagedDataset, batch: DataFrame, b
         ],
         "dataset STRING, rule STRING, input_rows BIGINT, failed_rows BIGINT, dropped_rows BIGINT",
     )
-    _write_batch_partition(line, dataset.metrics_path, batch_id)
+    write_batch_partition(line, dataset.metrics_path, batch_id)
 
 
 def stage(
@@ -180,8 +180,8 @@ def stage(
     """Append every source's new rows to the staged dataset under the rules.
 
     Several sources are unioned into one stream with one checkpoint and one
-    writer (two writers on one folder can lose rows); adding a source later
-    needs a new checkpoint and a rebuild of the staged dataset.
+    writer (two writers on one folder can lose rows); with another list of
+    sources the dataset needs a new place and a new checkpoint.
     """
     streams = [s.read(spark) for s in sources]
     union = reduce(lambda a, b: a.unionByName(b), streams)

@@ -31,7 +31,7 @@ def test_staged_batch_is_written_once_per_batch_id(spark, workdir):
 def test_counts_recomputed_when_rows_were_stored_but_not_committed(spark, workdir):
     ds = flows.StagedDataset("s", f"{workdir}/staged", f"{workdir}/quality", dict(sales.SALES_RULES))
     batch = spark.createDataFrame([_sale(1, 1, "2.00", 0), _sale(2, -1, "1.00", 0)], SALE)
-    flows._write_batch_partition(batch.where("quantity > 0"), ds.path, 5)  # stopped before the counts
+    flows.write_batch_partition(batch.where("quantity > 0"), ds.path, 5)  # stopped before the counts
     flows.stage_batch(spark, ds, batch, 5)
     assert ds.read(spark, batch.schema).count() == 1
     assert {r.rule: r.failed_rows for r in ds.metrics(spark).collect()}["rule4"] == 1
