@@ -160,8 +160,9 @@ def connected(links: DataFrame) -> DataFrame:
     """(set_id, group): the least member of the connected part of each linked
     set. Labels spread along links and jump to their own label's label, so few
     rounds suffice; each is written to the checkpoint folder."""
-    both = links.select("a", "b").unionAll(links.select("b", "a")).unionAll(links.select("a", "a")).unionAll(links.select("b", "b"))
-    both = both.toDF("a", "b").distinct().checkpoint()
+    # Both directions and each end itself, from one pass over the links.
+    ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x in "ab" for y in "ab"]
+    both = links.select(F.inline(F.array(*ends))).distinct().checkpoint()
     labels, total = both.groupBy("a").agg(F.min("b").alias("label")), None
     while True:
         up = labels.select(F.col("a").alias("label"), F.col("label").alias("up"))
