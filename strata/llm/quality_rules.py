@@ -9,6 +9,7 @@ at a large Mahalanobis distance are rejected. Built-in column functions only.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,25 @@ MAX_REPEATED_PERCENT = 20
 CORE_SHARE = 0.75  # of a group's texts that estimate its centre and spread
 STEPS = 3
 MIN_GROUP = 50  # smaller groups are judged by the estimate for all texts
-MAX_DISTANCE = 60.0  # squared, in units where the median text of normal data has CHI2_MEDIAN
-CHI2_MEDIAN = 3.357  # of the chi-square distribution with four degrees of freedom
+OUTLIER_SHARE = 1e-5  # of normally distributed texts that would be rejected
 #: Least spread assumed for each statistic, so that constant ones reject nothing by tiny differences.
 LEAST_SPREAD = (0.3, 0.3, 0.05, 0.05)
 D = len(LEAST_SPREAD)
 
 
+def chi_square_limit(share: float) -> float:
+    """The value that ``share`` of the chi-square distribution with four degrees
+    of freedom exceeds: the root of exp(-x / 2) * (1 + x / 2) = share."""
+    x = 4.0
+    for _ in range(60):
+        x = 2 * (log(1 + x / 2) - log(share))
+    return x
+
+
+CHI2_MEDIAN = chi_square_limit(0.5)
+MAX_DISTANCE = chi_square_limit(OUTLIER_SHARE)  # squared, in units where the median text has CHI2_MEDIAN
+
+
 def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows with n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words of each text and ``base_failed``. A NULL text has no words."""

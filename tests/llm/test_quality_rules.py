@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from strata.llm.quality_rules import quality_verdicts
+import pytest
+
+from strata.llm.quality_rules import chi_square_limit, quality_verdicts
 
 
 def plain(text):
@@ -32,3 +34,23 @@ def test_statistics_equal_plain_python(spark):
         r = found[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(text), text
         assert not (r.base_failed and r.kept)
+
+
+def test_limits_are_chi_square_quantiles():
+    assert [chi_square_limit(p) for p in (0.5, 0.05, 0.0001)] == pytest.approx([3.3567, 9.4877, 23.5127], abs=1e-4)
+
+
+def words(rng, n):
+    """Random words; texts differ in how long theirs are."""
+    most = rng.randint(6, 14)
+    return ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, most))) for _ in range(n)]
+
+
+def test_symbol_laden_texts_among_normal_ones_are_rejected(spark):
+    rng = random.Random(4)
+    normal = [(i, " ".join(words(rng, rng.randint(40, 200)))) for i in range(200)]
+    menus = [(i, " | ".join(words(rng, rng.randint(20, 60)))) for i in range(200, 220)]
+    docs = spark.createDataFrame(normal + menus, "doc_id long, text string").selectExpr("*", "'en' as lang", "'web' as source")
+    found = quality_verdicts(docs).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {i for i, _ in normal}
