@@ -7,6 +7,7 @@ Only the matches themselves are read again, forwards, to find their ends.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import accumulate
 from operator import getitem, itemgetter
@@ -23,12 +24,14 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. A match counts if it has ``min_length`` characters and
-    its last, repeated part (``+`` at the pattern's end) has ``min_tail``."""
+    its last, repeated part (``+`` at the pattern's end) has ``min_tail``.
+    ``rest`` is a regular expression for what belongs to the secret behind it."""
 
     kind: str
     pattern: str
     min_length: int = 1
     min_tail: int = 1
+    rest: str = ""
 
 
 def _either_case(word: str) -> str:
@@ -43,9 +46,23 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", "[0-9a-f]{32,}", min_length=32),
 )
-#: Private key headers, source-hosting tokens and signed web tokens.
+
+# What stands between the lines of a key: line ends (also written as \n), indents, quotes, comment marks.
+_GAP = r"(?:[\s\"'+/,;>#*|]|\\[nrt])*+"
+_LINE_END = r"(?=[ \t\"'+,;]*+(?:[\r\n]|\\[nr]|\Z))"
+# A private key below its first line: all up to the END line, unless a sentence ends or
+# another block begins before it. Without an END line, the base64 runs that follow: long
+# ones, ones that no word looks like, and a last one that ends its line.
+_KEY_BODY = (
+    r"(?:[^-.]|-(?!----)|\.(?! ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20?[^\s\\]*+)*+"
+    rf"(?:{_GAP}(?:[A-Za-z0-9+/]{{32,}}+|(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/]{{8,}}+)=*+)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/]++=*+{_LINE_END})?"
+)
+
+#: Private keys, source-hosting tokens and signed web tokens.
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_BODY),
     Rule("host_token", "gh[oprsu]_[A-Za-z0-9]+", min_length=40),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=40),
 )
@@ -62,6 +79,7 @@ class Scanner:
         self.start_classes = starts.classes
         self.start_rows, self.start_accepts = starts.rows, starts.accepts
         self.ends = compile_patterns(patterns)
+        self.rests = [re.compile(r.rest.encode()) for r in rules]
 
     def _starts(self, data: bytes) -> list[tuple[int, int]]:
         """(offset, rules that match from there), in ascending order."""
@@ -103,15 +121,17 @@ class Scanner:
             for k, rule in enumerate(self.rules):
                 if accepts >> k & 1 and at >= free[k]:
                     shortest, free[k] = self._end(data, at, k)
+                    if rule.rest and (rest := self.rests[k].match(data, free[k])):
+                        free[k] = rest.end()
                     if free[k] - at >= rule.min_length and free[k] - shortest + 1 >= rule.min_tail:
                         found.append((rule.kind, at, free[k]))
         if found and len(data) != len(text):
-            # Matches are ASCII, so only the text before each start needs counting.
+            length = lambda start, end: len(data[start:end].decode("utf-8", "surrogatepass"))
             chars, seen, moved = 0, 0, []
             for kind, start, end in found:
-                chars += len(data[seen:start].decode("utf-8", "surrogatepass"))
+                chars += length(seen, start)
                 seen = start
-                moved.append((kind, chars, chars + end - start))
+                moved.append((kind, chars, chars + length(start, end)))
             return moved
         return found
 
