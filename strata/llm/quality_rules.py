@@ -3,7 +3,8 @@
 Texts that pass the limits are compared with others of their language and
 source. The minimum covariance determinant estimates what is usual there from
 the most central three quarters of the texts, so junk doesn't shape it; texts
-at a large Mahalanobis distance are rejected. Built-in column functions only.
+at a large Mahalanobis distance are rejected. The fewer texts a source has, the
+more the estimate leans on its whole language. Built-in column functions only.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ MAX_REPEATED_PERCENT = 20
 
 CORE_SHARE = 0.75  # of a group's texts that estimate its centre and spread
 STEPS = 3
-MIN_GROUP = 50  # smaller groups are judged by the estimate for all texts
+PRIOR_TEXTS = 50  # a language counts as much as so many texts in the estimate for each of its sources
 OUTLIER_SHARE = 1e-5  # of normally distributed texts that would be rejected
 #: Least spread assumed for each statistic, so that constant ones reject nothing by tiny differences.
 LEAST_SPREAD = (0.3, 0.3, 0.05, 0.05)
+#: Spread expected in a language of which little is known; counts as PRIOR_TEXTS texts too.
+USUAL_SPREAD = (1.5, 1.5, 0.05, 0.05)
 D = len(LEAST_SPREAD)
 
 
@@ -103,14 +106,23 @@ def _distance(x: Column, centre: Column, inverse: Column) -> Column:
 
 
 def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centre and inverse covariance of ``x`` per group."""
+    """Centre, covariance and its inverse of ``x`` per group."""
     x = [F.get("x", F.lit(i)) for i in range(D)]
     cells = [F.covar_pop(x[i], x[j]) + (LEAST_SPREAD[i] ** 2 if i == j else 0.0) for i in range(D) for j in range(D)]
     return rows.groupBy(*keys).agg(F.array(*map(F.avg, x)).alias("centre"), F.array(*cells).alias("cov")).select(
-        *keys, "centre", _inverse(F.col("cov")).alias("inverse")
+        *keys, "centre", "cov", _inverse(F.col("cov")).alias("inverse")
     )
 
 
+def _blend(own: Column, prior: Column, n: Column) -> Column:
+    """Mean of two arrays, by cell, where ``own`` stands for n texts and ``prior`` for PRIOR_TEXTS."""
+    return F.zip_with(own, prior, lambda a, b: (n * a + PRIOR_TEXTS * b) / (n + PRIOR_TEXTS))
+
+
+def _diagonal(values: list[float]) -> Column:
+    return F.array(*[F.lit(values[i] if i == j else 0.0) for i in range(D) for j in range(D)])
+
+
 def quality_verdicts(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
     """One row per document: its own columns but the text, the statistics,
     ``base_failed``, ``distance`` (squared, NULL for texts that failed the
@@ -120,30 +132,31 @@ def quality_verdicts(docs: DataFrame, text: str = "text", language: str = "lang"
     vector = F.array(F.log1p("n_words"), chars / n, F.sqrt(F.col("n_symbols") / chars), F.sqrt(F.col("n_repeat_words") / n))
     # The texts are read once; all later steps work on a few numbers per document.
     rows = rows.withColumn("x", F.when(~F.col("base_failed"), vector)).checkpoint()
-    passed = rows.where(F.col("x").isNotNull()).select(F.col(language).alias("_l"), F.col(source).alias("_s"), "x")
-    groups = passed.groupBy("_l", "_s").agg(F.count("*").alias("_n"))
-
-    def grouped(frame: DataFrame) -> DataFrame:
-        """``frame`` with the group that judges each row: g = 0 for small groups, together."""
-        sized = groups.select(F.col("_l").alias("_gl"), F.col("_s").alias("_gs"), (F.col("_n") >= MIN_GROUP).cast("int").alias("g"))
-        joined = frame.join(sized, F.col("_l").eqNullSafe(F.col("_gl")) & F.col("_s").eqNullSafe(F.col("_gs")), "left")
-        large = F.col("g") == 1
-        key = F.when(large, F.concat_ws("\u0001", F.coalesce("_l", F.lit("\u0002")), F.coalesce("_s", F.lit("\u0002"))))
-        return joined.withColumn("g", F.coalesce(key, F.lit(""))).drop("_gl", "_gs")
-
-    members = grouped(passed).select("g", "x")
-    everyone = members.withColumn("g", F.explode(F.array_distinct(F.array("g", F.lit("")))))
+    # Every text counts for its language, [l], and for its source there, [l, s].
+    one, both = F.array(language), F.array(language, source)
+    everyone = rows.where(F.col("x").isNotNull()).select(F.explode(F.array(one, both)).alias("g"), "x")
     middle = everyone.groupBy("g").agg(*[F.percentile_approx(F.get("x", F.lit(i)), F.lit(0.5)).alias(f"m{i}") for i in range(D)])
-    start = F.array(*[F.lit(1 / (4 * LEAST_SPREAD[i] ** 2) if i == j else 0.0) for i in range(D) for j in range(D)])
+    start = _diagonal([1 / (4 * s**2) for s in LEAST_SPREAD])
     known = middle.select("g", F.array(*[F.col(f"m{i}") for i in range(D)]).alias("centre"), start.alias("inverse")).checkpoint()
     for _ in range(STEPS):
         measured = everyone.join(known, "g").select("g", "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
         core = measured.groupBy("g").agg(F.percentile_approx("d", F.lit(CORE_SHARE)).alias("limit"))
         known = _spread(measured.join(core, "g").where("d <= limit"), ["g"]).checkpoint()
     measured = everyone.join(known, "g").select("g", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
-    scale = measured.groupBy("g").agg(F.greatest(F.percentile_approx("d", F.lit(0.5)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    judged = grouped(rows.withColumns({"_l": F.col(language), "_s": F.col(source)})).join(known.join(scale, "g"), "g", "left")
-    distance = _distance(F.col("x"), F.col("centre"), F.col("inverse")) / F.col("scale")
-    return judged.withColumn("distance", distance).withColumn(
+    # The core is narrower than the whole: widen it until the median text is where it should be.
+    scale = F.greatest(F.percentile_approx("d", F.lit(0.5)) / CHI2_MEDIAN, F.lit(1.0))
+    sized = measured.groupBy("g").agg(F.count("*").alias("n"), scale.alias("scale"))
+    known = known.join(sized, "g").select("g", "n", "centre", F.transform("cov", lambda c: c * F.col("scale")).alias("cov")).checkpoint()
+    usual = _diagonal([s**2 for s in USUAL_SPREAD])
+    languages = known.where(F.size("g") == 1).select(
+        F.col("g").alias("l"), F.col("centre").alias("l_centre"), _blend(F.col("cov"), usual, F.col("n")).alias("l_cov")
+    )
+    blended = known.where(F.size("g") == 2).join(languages, F.slice("g", 1, 1) == F.col("l")).select(
+        "g",
+        _blend(F.col("centre"), F.col("l_centre"), F.col("n")).alias("centre"),
+        _inverse(_blend(F.col("cov"), F.col("l_cov"), F.col("n"))).alias("inverse"),
+    ).checkpoint()
+    judged = rows.withColumn("g", both).join(blended, "g", "left")
+    return judged.withColumn("distance", _distance(F.col("x"), F.col("centre"), F.col("inverse"))).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    ).drop("_l", "_s", "g", "x", "centre", "inverse", "scale")
+    ).drop("g", "x", "centre", "inverse")

@@ -54,3 +54,17 @@ def test_symbol_laden_texts_among_normal_ones_are_rejected(spark):
     found = quality_verdicts(docs).collect()
     assert not any(r.base_failed for r in found)
     assert {r.doc_id for r in found if r.kept} == {i for i, _ in normal}
+
+
+def test_small_groups_are_judged_within_their_language_and_without_a_jump(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(words(rng, rng.randint(40, 200))), "en", "web") for i in range(200)]
+    rows += [(i, " ".join("".join(pair) for pair in zip(*(words(rng, 60) for _ in range(4)))), "de", "web") for i in range(200, 230)]
+    rows += [(i, " ".join(w[:4] for w in words(rng, rng.randint(40, 200))), "en", "chat") for i in range(230, 280)]
+    rows += [(280, " | ".join(words(rng, 40)), "en", "mail")]
+    found = []
+    for size in (279, 280):  # 49 and 50 texts of chat
+        docs = spark.createDataFrame(rows[:size] + rows[280:], "doc_id long, text string, lang string, source string")
+        found.append({r.doc_id: r for r in quality_verdicts(docs).collect()})
+    assert [i for i, r in found[1].items() if not r.kept] == [280]
+    assert all(abs(found[0][i].distance - found[1][i].distance) < 1 for i in range(230, 279))
