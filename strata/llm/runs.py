@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import collocations
 from strata.llm.decontamination import find_benchmark_passages
+from strata.llm.licenses import joined_labels, license_spans, PHRASES
 from strata.llm.near_duplicates import near_duplicate_classes
 from strata.llm.piece_tokens import decode_pieces, default_model_path, encode_pieces, Vocabulary
 from strata.llm.quality_classifier import quality_score, QualityModel, statistics_column, train_quality_model
@@ -104,3 +106,21 @@ def pieces(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = Vocabulary.load(default_model_path())
     encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
     return decode_pieces(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices per document: number and first and last place of the
+    phrases, their labels, all labels, and how well the best notice fits."""
+    found = license_spans(read_table(spark, folder, "documents"))
+    base = found.withColumn("base", F.filter("found", lambda m: m["notice"].isin(*PHRASES)))
+    start = F.transform("base", lambda m: m["start"])
+    return base.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(start).alias("first_word"),
+        F.array_max(start).alias("last_word"), joined_labels(F.col("base")).alias("base_labels"), joined_labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["similarity"])), F.lit(0.0)).alias("score"),
+    )
