@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -20,15 +21,29 @@ def vocabulary():
 TEXTS = ["Hello world", " two  spaces ", "naïve café 漢字 \U0001f600!", "a\n\tb", "x" * 300, "the end. The end?", "\x00\x01"]
 
 
-def test_ids_equal_those_of_the_library(vocabulary):
+def unigram_model(vocabulary):
+    """The library's model for the vocabulary's scores."""
     with open(default_model_path(), "rb") as file:
-        proto = file.read()
-    # The file's model type (field 3 behind the input name) set from merges to the unigram search.
+        proto = bytearray(file.read())
+    at = 0
+    for piece, score in zip(vocabulary.pieces, vocabulary.scores):
+        size = len(piece.encode())
+        # A piece is a short message: tag, length, then tag, length and text, then tag and score.
+        assert proto[at] == 0x0A and proto[at + 1] < 128 and proto[at + 3] == size and proto[at + 4 + size] == 0x15
+        proto[at + 5 + size : at + 9 + size] = struct.pack("<f", score)
+        at += 2 + proto[at + 1]
+    # The model type (field 3 behind the input name) is set from merges to the unigram search.
     assert proto.count(b"\x06tok_v0\x18\x02") == 1
     model = sentencepiece.SentencePieceProcessor()
-    model.LoadFromSerializedProto(proto.replace(b"\x06tok_v0\x18\x02", b"\x06tok_v0\x18\x01"))
+    model.LoadFromSerializedProto(bytes(proto.replace(b"\x06tok_v0\x18\x02", b"\x06tok_v0\x18\x01")))
+    return model
+
+
+def test_ids_equal_those_of_the_library(vocabulary):
+    model = unigram_model(vocabulary)
     codec, rng = PieceCodec(vocabulary), random.Random(3)
     texts = TEXTS + ["".join(rng.choice("abcdehilnorst é漢.,\n") for _ in range(rng.randint(1, 60))) for _ in range(500)]
+    texts += [p[1:] for p in vocabulary.pieces if p.rfind(SPACE) == 0 and len(p) > 4][:3000]
     for text in texts:
         assert codec.encode(text).tolist() == model.encode(text), text
         assert codec.decode(codec.encode(text)) == text
