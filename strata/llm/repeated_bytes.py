@@ -15,6 +15,7 @@ from zlib import decompress
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.text_blocks import (
     ANSWER, answered, is_in, repeated, sent_rows, SENT, shared_by_blocks, sliding_minimum, text_blocks, with_answers,
@@ -27,6 +28,7 @@ ANCHOR = 8
 CONTEXT = WINDOW - CHOICES + 1  # bytes from the anchor on that all its windows hold
 PIECE = WINDOW + CHOICES - 1  # bytes of all windows that an anchor may have
 POSITION_BITS = np.uint64(28)
+NO_KEY = np.iinfo(np.int64).max
 #: What an anchor sends: its piece, the first window inside the document and the one behind the last, the key.
 RECORD = np.dtype([("piece", np.uint8, PIECE), ("low", np.uint8), ("high", np.uint8), ("key", "<i8")])
 
@@ -36,7 +38,7 @@ class _Block:
 
     def __init__(self, docs: pd.DataFrame) -> None:
         self.texts = [t.encode("utf-8", "surrogatepass") for t in docs["text"]]
-        self.keys = docs["key"].to_numpy(np.int64)
+        self.keys = np.array([NO_KEY if k is None else int(k) for k in docs["key"]], np.int64)
         sizes = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
         self.ends = np.cumsum(sizes)
         self.data = np.frombuffer(b"".join(self.texts), np.uint8)
@@ -117,8 +119,8 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """One row per row of ``docs``: its key, n_bytes, n_removed, n_spans (runs
     of removed bytes), kept_sha256 and the remaining bytes (``kept``). A byte is
     removed if a 50-byte string that covers it also starts in a document with a
-    smaller key. Keys are integers; rows with equal keys don't count as earlier
-    for each other. A NULL text is empty."""
+    smaller key. Keys are integers, and a NULL key comes last; rows with equal keys
+    don't count as earlier for each other. A NULL text is empty."""
     key_type = docs.schema[key].dataType.simpleString()
     blocks, count = text_blocks(docs, key, text)
 
@@ -164,5 +166,5 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     seen = with_answers(blocks, shared, pieces, SENT).groupBy("bucket").applyInPandas(_seen_before, ANSWER)
     # The last step needs both answers; those about contexts are told apart by a negative bucket.
     both = shared.selectExpr("block", "-1 - bucket as bucket", "codes").unionAll(seen)
-    schema = f"`{key}` {key_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return with_answers(blocks, both, cut, schema)
+    schema = f"`{key}` string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    return with_answers(blocks, both, cut, schema).withColumn(key, F.col(key).cast(key_type))

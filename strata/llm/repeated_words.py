@@ -14,6 +14,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.text_blocks import (
     answered, is_in, repeated, sent_rows, SENT, shared_by_blocks, sliding_minimum, text_blocks, with_answers,
@@ -114,5 +115,5 @@ def remove_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     shared = shared_by_blocks(blocks.groupBy("block").applyInPandas(contexts, SENT))
     verified = shared_by_blocks(with_answers(blocks, shared, windows, SENT))
-    schema = f"`{key}` {key_type}, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    return with_answers(blocks, verified, kept, schema)
+    schema = f"`{key}` string, n_words long, n_removed long, kept_sha256 string, kept_text string"
+    return with_answers(blocks, verified, kept, schema).withColumn(key, F.col(key).cast(key_type))

@@ -23,12 +23,13 @@ ANSWER = "block int, bucket int, codes binary"
 
 
 def text_blocks(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """(block, key, text) shuffled once by block, and the number of blocks. A NULL text is empty."""
+    """(block, key, text) shuffled once by block, and the number of blocks. A NULL
+    text is empty. Keys become strings: beside a NULL, pandas would round large numbers."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = int(size // BLOCK_BYTES) + 1
     rows = docs.select(
         F.pmod(F.xxhash64(F.col(key)), F.lit(count)).cast("int").alias("block"),
-        F.col(key).alias("key"),
+        F.col(key).cast("string").alias("key"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     return rows.repartition("block"), count

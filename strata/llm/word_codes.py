@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from zlib import crc32
-
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
@@ -18,7 +17,7 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
-    return mixed(np.fromiter(map(crc32, words), np.uint64, len(words)) + FACTOR)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def window_codes(codes: np.ndarray, size: int) -> np.ndarray:

@@ -44,3 +44,10 @@ def test_equals_plain_search(spark, monkeypatch, letters):
 
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_keys_beside_null(spark):
+    """A NULL key comes last; large keys stay exact."""
+    text = "".join(map(chr, range(40, 110)))
+    docs = spark.createDataFrame([(k, text) for k in (None, 2**53 + 2, 2**53 + 1)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in remove_repeated_bytes(docs).collect()} == {(None, 70), (2**53 + 1, 0), (2**53 + 2, 70)}

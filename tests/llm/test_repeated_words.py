@@ -40,3 +40,16 @@ def test_equals_plain_count(spark, monkeypatch, vocabulary):
 
 def test_empty_table(spark):
     assert remove_repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_words_differ(spark):
+    """The middle words have the same 32-bit checksum."""
+    around = " ".join(map(str, range(20)))
+    rows = [(i, f"{around} {word} {around}") for i, word in enumerate(["plumless", "buckeroo"])]
+    assert [r.n_removed for r in remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
+
+
+def test_large_keys_beside_null(spark):
+    keys = [None, 2**53 + 1, 2**53 + 2, 2**62 + 1]
+    docs = spark.createDataFrame([(k, "a b") for k in keys], "doc_id long, text string")
+    assert {r.doc_id for r in remove_repeated_words(docs).collect()} == set(keys)
