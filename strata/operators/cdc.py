@@ -204,5 +204,6 @@ def _tracked_history(
 
 
 def as_changes(history: DataFrame) -> DataFrame:
-    """Stored default-mode versions back as the changes they came from."""
+    """Stored rows back as the changes they came from: the latest change of type
+    1, or all changes of a history that tracks every column."""
     return history.drop(VALID_FROM, VALID_TO)

@@ -7,7 +7,8 @@ Semantics, for every merge here:
 * every stored row whose key equals a source row's key is updated (stored
   repeats stay repeats), source rows that match nothing are all inserted;
 * two source rows matching one stored row is an error, raised before
-  anything is written.
+  anything is written; where a match takes every column, equal source rows
+  count as one.
 
 Only the partitions that can hold affected rows are read and rewritten: the
 partitions present in the source and, when the key does not contain the
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from strata.sources import tables
 
 ACTION = "_merge_action"
+SPREAD = "_spread"
 INSERTED, UPDATED, KEPT, AMBIGUOUS = "inserted", "updated", "kept", "ambiguous"
 
 
@@ -41,6 +44,13 @@ class MergeResult:
     rows_updated: int
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> Column:
+    """0 for rows with a whole key. A NULL key part matches nothing, so the other
+    rows may go anywhere: a hash of all columns deals them over the join's tasks."""
+    part_missing = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    return F.when(part_missing, F.xxhash64(*df.columns)).otherwise(F.lit(0))
+
+
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
@@ -57,17 +67,23 @@ def merge_rows(
     columns ``update`` does not name, and an inserted row leaves NULL in the
     columns ``insert`` does not name.
     """
-    tgt = target.withColumn("_in_tgt", F.lit(True)).alias("tgt")
+    tgt = target.withColumns({"_in_tgt": F.lit(True), SPREAD: _spread(target, keys)}).alias("tgt")
     # Rows per source key, counted in the same hash partitioning the join
     # uses: a stored row matched by a key counted twice is ambiguous.
-    per_key = Window.partitionBy(*[F.col(k) for k in keys])
-    src = source.withColumns(
-        {"_in_src": F.lit(True), "_src_n": F.count(F.lit(1)).over(per_key)}
-    ).alias("src")
-    on = [F.col(f"tgt.{k}") == F.col(f"src.{k}") for k in keys]
+    source = source.withColumn(SPREAD, _spread(source, keys))
+    per_key = Window.partitionBy(*keys, SPREAD)
+    number = F.count(F.lit(1)).over(per_key)
+    whole = update is None and insert is None
+    if whole:
+        row = F.struct(*[F.col(c) for c in source.columns])
+        number = F.when(F.min(row).over(per_key) == F.max(row).over(per_key), 1).otherwise(number)
+        source = source.withColumn("_src_i", F.row_number().over(per_key.orderBy(SPREAD)))
+    src = source.withColumns({"_in_src": F.lit(True), "_src_n": number}).alias("src")
+    on = [F.col(f"tgt.{k}") == F.col(f"src.{k}") for k in [*keys, SPREAD]]
     joined = tgt.join(src, on, "full_outer")
-    if update is None and insert is None:
-        return _take_source_rows(joined, target)
+    if whole:
+        again = F.col("tgt._in_tgt") & (F.col("src._src_n") == 1) & (F.col("src._src_i") > 1)
+        return _take_source_rows(joined.where(~F.coalesce(again, F.lit(False))), target)
     matched = F.col("tgt._in_tgt").isNotNull() & F.col("src._in_src").isNotNull()
     only_src = F.col("tgt._in_tgt").isNull()
     out = []
@@ -149,11 +165,14 @@ def upsert_table(
     insert: Mapping[str, Column] | None = None,
     history_table: str | None = None,
     before_apply=None,
+    report_by: str | None = None,
 ) -> MergeResult:
     """Create ``table`` from ``source`` on first use, merge into it afterwards.
 
     ``history_table`` receives one line per merge (version, operation, rows
-    inserted, rows updated), written idempotently per version.
+    inserted, rows updated), written idempotently per version. With
+    ``report_by``, rows per partition and value of that column are kept for
+    ``tables.partition_report``.
     """
     tables.recover_rewrites(spark, table, staging_root)
     if history_table:
@@ -161,7 +180,11 @@ def upsert_table(
     if not tables.table_exists(spark, table):
         if update is not None or insert is not None:
             raise ValueError(f"{table} must exist before a column-wise merge")
+        if report_by:
+            tables.drop_report(spark, staging_root, table)
         tables.write_overwrite(source, table, partition_col)
+        if report_by:
+            tables.write_report(spark, staging_root, table, partition_col, report_by)
         return MergeResult(table, True, -1, 0)
 
     target = spark.table(table)
@@ -170,7 +193,7 @@ def upsert_table(
     try:
         return _merge_into(
             spark, table, target, source, keys, staging_root, partition_col, update, insert,
-            history_table, before_apply,
+            history_table, before_apply, report_by,
         )
     finally:
         source.unpersist()
@@ -178,7 +201,7 @@ def upsert_table(
 
 def _merge_into(
     spark, table, target, source, keys, staging_root, partition_col, update, insert,
-    history_table, before_apply,
+    history_table, before_apply, report_by,
 ) -> MergeResult:
     touched = None
     if partition_col:
@@ -219,6 +242,7 @@ def _merge_into(
         extra=extra,
         validate=_validate,
         before_apply=before_apply,
+        report_by=report_by,
     )
     inserted = manifest["extra"]["inserted"]
     updated = manifest["extra"]["updated"]

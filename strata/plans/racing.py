@@ -184,11 +184,19 @@ def _upsert_event_feed(lake: RacingLake, table: str, df: DataFrame, keys: Sequen
     name = lake.processed_table(table)
     df = conform.partition_column_last(df, "race_id")
     merge.upsert_table(
-        lake.spark, name, df, keys, staging_root=lake.staging_root, partition_col="race_id"
+        lake.spark, name, df, keys, staging_root=lake.staging_root, partition_col="race_id", report_by="file_date"
     )
     return lake.spark.table(name)
 
 
+def rows_by_race(lake: RacingLake, table: str) -> DataFrame:
+    """Rows per race of an event table as its last load left it, highest race
+    first. Every load keeps this report; the table itself isn't read."""
+    lines = tables.partition_report(lake.spark, lake.staging_root, lake.processed_table(table)) or []
+    counted = lake.spark.createDataFrame(lines, "race_id BIGINT, file_date STRING, row_count BIGINT")
+    return counted.groupBy("race_id").agg(F.sum("row_count").alias("row_count")).orderBy(F.desc_nulls_last("race_id"))
+
+
 def ingest_results(lake: RacingLake, file_date: str, data_source: str, clock=None) -> DataFrame:
     df = conformed_results(lake, file_date, data_source, clock)
     return _upsert_event_feed(lake, "results", df, ["result_id", "race_id"])
@@ -280,7 +288,13 @@ def load_counts_by_race(lake: RacingLake) -> DataFrame:
 def delivery_finishes(lake: RacingLake, file_date: str) -> DataFrame:
     """One delivery's results with their race, driver and team."""
     spark = lake.spark
-    finishes = spark.table(lake.processed_table("results")).where(F.col("file_date") == file_date).select(
+    stored = spark.table(lake.processed_table("results")).where(F.col("file_date") == file_date)
+    report = tables.partition_report(spark, lake.staging_root, lake.processed_table("results"))
+    if report is not None:
+        # The load knows which races hold rows of the delivery: only their partitions are opened.
+        races = sorted(race for race, date, _ in report if date == file_date and race is not None)
+        stored = stored.where(F.col("race_id").isin(races))
+    finishes = stored.select(
         "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
         F.col("time").alias("race_time"), "points", "position", "file_date",
     )
@@ -317,11 +331,17 @@ def race_results(lake: RacingLake, file_date: str, clock=None) -> DataFrame:
     name = lake.presentation_table("race_results")
     merge.upsert_table(
         lake.spark, name, rows, ["driver_name", "race_id"],
-        staging_root=lake.staging_root, partition_col="race_id",
+        staging_root=lake.staging_root, partition_col="race_id", report_by="file_date",
     )
     return lake.spark.table(name)
 
 
+def deliveries_in_results(lake: RacingLake) -> list[str]:
+    """The deliveries whose rows the presentation results held after their last load, oldest first."""
+    lines = tables.partition_report(lake.spark, lake.staging_root, lake.presentation_table("race_results")) or []
+    return sorted({date for _, date, _ in lines})
+
+
 def deliveries_loaded(lake: RacingLake) -> DataFrame:
     """Distinct deliveries that last wrote a stored presentation row."""
     return lake.spark.table(lake.presentation_table("race_results")).select("file_date").distinct()
@@ -538,6 +558,7 @@ def load_results_replacing_partitions(
 ) -> DataFrame:
     """Replace every race partition present in the delivery with its rows."""
     df = conform.partition_column_last(conformed_results(lake, file_date, data_source, clock), "race_id")
+    tables.drop_report(lake.spark, lake.staging_root, table)
     tables.replace_partitions(lake.spark, df, table, "race_id")
     return lake.spark.table(table)
 
@@ -545,6 +566,7 @@ def load_results_replacing_partitions(
 def append_results(lake: RacingLake, table: str, file_date: str, data_source: str, clock=None) -> DataFrame:
     """Append the delivery's conformed results, keeping every version."""
     df = conform.partition_column_last(conformed_results(lake, file_date, data_source, clock), "race_id")
+    tables.drop_report(lake.spark, lake.staging_root, table)
     tables.write_append(df, table, "race_id")
     return lake.spark.table(table)
 
@@ -596,13 +618,16 @@ def merge_driver_day(
 
 def three_day_merge(
     spark: SparkSession, drivers: DataFrame, table: str, history_table: str, staging_root: str,
-    first_day: _dt.date | None = None,
+    run_dates: Sequence[_dt.date] | None = None,
 ) -> DataFrame:
-    """Apply the three daily batches in order; each merge is recorded in the
-    load history."""
-    start = first_day or _dt.datetime.now(_dt.timezone.utc).date()
+    """Apply the three daily batches in order. SQL sees them as the temporary
+    views ``drivers_day1`` to ``drivers_day3``, and each merge is recorded in the
+    load history. A merge is stamped with the date it runs on unless ``run_dates``
+    repeats earlier runs."""
     for i, batch in enumerate(driver_batches(drivers)):
-        merge_driver_day(spark, table, batch, start + _dt.timedelta(days=i), staging_root, history_table)
+        batch.createOrReplaceTempView(f"drivers_day{i + 1}")
+        day = run_dates[i] if run_dates else _dt.datetime.now(_dt.timezone.utc).date()
+        merge_driver_day(spark, table, spark.table(f"drivers_day{i + 1}"), day, staging_root, history_table)
     return spark.table(table)
 
 

@@ -8,7 +8,6 @@ under the shared work folder.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,10 +42,7 @@ def delivered(spark: SparkSession, folder: str, table: str, file_date: str = DEM
 def _three_day_merge(spark: SparkSession, folder: str) -> tuple[str, str]:
     db, _, staging = _workspace(spark, "drivers_demo")
     table, hist = f"{db}.drivers_merge", f"{db}.drivers_merge_history"
-    racing.three_day_merge(
-        spark, delivered(spark, folder, "drivers"), table, hist, staging,
-        first_day=_dt.datetime.now(_dt.timezone.utc).date(),
-    )
+    racing.three_day_merge(spark, delivered(spark, folder, "drivers"), table, hist, staging)
     return table, hist
 
 

@@ -18,9 +18,9 @@ checkpoint, so a stopped flow resumes where it left off.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,9 +113,8 @@ SALES_DATASETS = (
     "append_sales_staged", "transform_sales", "fact_sales", "business_sales", "daily_sales", "sales_quarantine",
 )
 
-# Target size of one change-target bucket, and the most buckets a target gets.
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
+# Targets that leave changes without a sequence value out instead of failing.
+SKIP_UNORDERED = ("transformed_customers",)
 
 
 @dataclass(frozen=True)
@@ -166,22 +165,13 @@ class SalesLake:
 
     def target(self, name: str) -> ChangeTarget:
         _, keys, seq, scd = TARGETS[name]
-        return ChangeTarget(name, self.place(name), keys, seq, scd, self.bucket_count(name))
-
-    def bucket_count(self, name: str) -> int:
-        """Hash buckets of a change target: recorded when the target is first
-        maintained, sized from its staged input (about ``BUCKET_BYTES`` per
-        bucket, never fewer than ``buckets``) and fixed afterwards."""
-        layout = f"{self.root}/_layouts/{self._own_name(name)}.json"
-        if fs.exists(self.spark, layout):
-            return int(json.loads(fs.read_text(self.spark, layout))["buckets"])
-        staged_bytes = fs.size(self.spark, self.place(TARGETS[name][0]))
-        return max(self.buckets, min(MAX_BUCKETS, -(-staged_bytes // BUCKET_BYTES)))
-
-    def record_layout(self, name: str) -> None:
-        layout = f"{self.root}/_layouts/{self._own_name(name)}.json"
-        if not fs.exists(self.spark, layout):
-            fs.write_text(self.spark, layout, json.dumps({"buckets": self.bucket_count(name)}))
+        skipped = f"{self.root}/_quality/{self._own_name(name)}" if name in SKIP_UNORDERED else None
+        return ChangeTarget(name, self.place(name), keys, seq, scd, self.first_buckets(TARGETS[name][0]), skipped_path=skipped)
+
+    def first_buckets(self, staged_name: str) -> int:
+        """How many buckets a new target of a staged dataset starts with: enough
+        for all that is staged now, and never fewer than ``buckets``."""
+        return max(self.buckets, -(-fs.size(self.spark, self.place(staged_name)) // flows.BUCKET_BYTES))
 
     def enriched_schema(self, staged_name: str) -> T.StructType:
         empty = self.spark.createDataFrame([], self.source_schema(staged_name))
@@ -261,7 +251,6 @@ def stage_sales(lake: SalesLake) -> DataFrame:
 def maintain_target(lake: SalesLake, name: str) -> DataFrame:
     """Fold the staged changes not yet seen by this target into it."""
     staged_name = TARGETS[name][0]
-    lake.record_layout(name)
     stream = lake.staged(staged_name).read_stream(lake.spark, lake.source_schema(staged_name))
     view = flows.transform_stream(stream, ENRICH[staged_name])
     flows.apply_changes(lake.spark, view, lake.target(name), lake.checkpoint(name), lake.staging_root)
@@ -269,9 +258,18 @@ def maintain_target(lake: SalesLake, name: str) -> DataFrame:
 
 
 def current_customers(lake: SalesLake) -> DataFrame:
+    """The latest state of every customer. Changes without a change time are
+    left out; ``skipped_changes`` counts them."""
     return maintain_target(lake, "transformed_customers")
 
 
+def skipped_changes(lake: SalesLake) -> DataFrame:
+    """Changes left out for a missing sequence value, per dataset."""
+    counts = [lake.spark.read.parquet(p) for n in SKIP_UNORDERED if fs.exists(lake.spark, p := lake.target(n).skipped_path)]
+    empty = lake.spark.createDataFrame([], f"dataset STRING, skipped_rows BIGINT, {flows.BATCH} INT")
+    return reduce(DataFrame.unionByName, counts, empty).groupBy("dataset").agg(F.sum("skipped_rows").alias("skipped_rows"))
+
+
 def current_products(lake: SalesLake) -> DataFrame:
     return maintain_target(lake, "transformed_products")
 

@@ -78,13 +78,19 @@ def _dataset(name: str):
 staged_customers = _dataset("customers_staged")
 staged_products = _dataset("products_staged")
 staged_sales = _dataset("append_sales_staged")
-transformed_customers = _dataset("transformed_customers")
 transformed_products = _dataset("transformed_products")
 dim_customers = _dataset("dim_customers")
 dim_products = _dataset("dim_products")
 business_sales = _dataset("business_sales")
 
 
+def transformed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers. Other datasets of the flow may fail on a change without
+    a change time, so they don't run first."""
+    with _lock:
+        return sales.current_customers(staged_lake(spark, folder))
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed_lake(spark, folder).read("fact_sales")
 

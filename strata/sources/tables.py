@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources import fs
 
@@ -53,10 +54,10 @@ def drop_layer(spark: SparkSession, database: str) -> None:
 
 
 def clustered(df: DataFrame, partition_by: str | None) -> DataFrame:
-    """Rows of one partition value gathered in one task before a partitioned
-    write, so each written partition gets one file per write instead of one
-    per task. Adaptive execution sizes the shuffle."""
-    return df.repartition(partition_by) if partition_by else df
+    """Rows of one partition value gathered before a partitioned write, so each
+    written partition gets few files per write instead of one per task. Adaptive
+    execution joins small partitions in one task and splits large ones."""
+    return df.hint("rebalance", F.col(partition_by)) if partition_by else df
 
 
 def write_overwrite(df: DataFrame, name: str, partition_by: str | None = None) -> None:
@@ -114,17 +115,6 @@ def typed_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING parquet{part}")
 
 
-def temp_view(df: DataFrame, name: str) -> DataFrame:
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def cast_to_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Coerce columns to a target's declared types, in its stored order."""
-    fields = spark.table(name).schema.fields
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in fields])
-
-
 # ---------------------------------------------------------------------------
 # Staged partition rewrites
 # ---------------------------------------------------------------------------
@@ -155,8 +145,42 @@ def _drop_partitions(spark: SparkSession, table: str, column: str, values: Itera
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
+def _report_path(staging_root: str, table: str) -> str:
+    return f"{staging_root.rstrip('/')}/_reports/{table}.json"
+
+
+def partition_report(spark: SparkSession, staging_root: str, table: str) -> list[tuple] | None:
+    """(partition value, further column, rows) of a table that is written with a
+    report, or None if there is none."""
+    path = _report_path(staging_root, table)
+    text = fs.read_text(spark, path) if fs.exists(spark, path) else ""
+    return [tuple(line) for line in json.loads(text)] if text else None
+
+
+def drop_report(spark: SparkSession, staging_root: str, table: str) -> None:
+    """Mark a table's report as unknown, before the table is written anew."""
+    fs.write_text(spark, _report_path(staging_root, table), "")
+
+
+def _count_lines(df: DataFrame, partition_col: str, by: str) -> list[list]:
+    """One line per partition and value of ``by``: as many as partitions and deliveries."""
+    return [list(r) for r in df.groupBy(partition_col, by).count().collect()]
+
+
+def write_report(spark: SparkSession, staging_root: str, table: str, partition_col: str, by: str, new: dict | None = None) -> None:
+    """Bring a table's report up to date after the partitions in ``new`` were
+    rewritten. Without an earlier report, the whole table is counted."""
+    known = partition_report(spark, staging_root, table)
+    if known is None or new is None:
+        lines = _count_lines(spark.table(table), partition_col, by)
+    else:
+        lines = [line for line in known if line[0] not in new["replaced"]] + new["lines"]
+    fs.write_text(spark, _report_path(staging_root, table), json.dumps(lines))
+
+
 def _apply(spark: SparkSession, stage: str, manifest: dict) -> None:
-    rows = clustered(spark.read.parquet(f"{stage}/data"), manifest.get("partition_col"))
+    # Staged rows are clustered by partition value, so each file holds few partitions.
+    rows = spark.read.parquet(f"{stage}/data")
     if manifest.get("path"):
         # A folder target: the writer option works for writes by path.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -170,6 +194,8 @@ def _apply(spark: SparkSession, stage: str, manifest: dict) -> None:
     if manifest.get("partition_col") and manifest.get("emptied"):
         _drop_partitions(spark, table, manifest["partition_col"], manifest["emptied"])
     spark.catalog.refreshTable(table)
+    if report := manifest.get("report"):
+        write_report(spark, report["root"], table, manifest["partition_col"], report["by"], report)
 
 
 def _target_name(table: str | None, path: str | None) -> str:
@@ -232,6 +258,7 @@ def rewrite_partitions(
     validate=None,
     before_apply=None,
     path: str | None = None,
+    report_by: str | None = None,
 ) -> dict:
     """Replace the touched partitions of ``table`` with ``rows``.
 
@@ -242,10 +269,12 @@ def rewrite_partitions(
     ``validate()`` runs once the rows are staged and may raise to abandon the
     rewrite with the table unchanged. ``before_apply(manifest)`` runs after the
     manifest is recorded and before the overwrite (the point where a stopped
-    run is later finished by ``recover_rewrites``). Returns the manifest.
+    run is later finished by ``recover_rewrites``). ``report_by`` names a column by
+    which the rewritten partitions are counted for ``partition_report``. Returns the
+    manifest.
     """
     stage = f"{_staging_dir(staging_root, _target_name(table, path))}/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(f"{stage}/data")
+    clustered(rows, partition_col).write.mode("overwrite").parquet(f"{stage}/data")
     if validate is not None:
         try:
             validate()
@@ -253,18 +282,24 @@ def rewrite_partitions(
             fs.delete_own(spark, stage)
             raise
     emptied: list = []
-    if partition_col and touched is not None:
-        touched = list(touched)
-        if touched:
-            staged = spark.read.parquet(f"{stage}/data")
-            present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-            emptied = [v for v in touched if v not in present]
+    report = None
+    touched = list(touched or [])
+    staged = spark.read.parquet(f"{stage}/data")
+    if report_by:
+        lines = _count_lines(staged, partition_col, report_by)
+        present = {line[0] for line in lines}
+        report = {"root": staging_root, "by": report_by, "lines": lines, "replaced": list({*present, *touched})}
+    elif touched:
+        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    if touched:
+        emptied = [v for v in touched if v not in present]
     manifest = {
         "table": table,
         "path": path,
         "partition_col": partition_col,
         "emptied": emptied,
         "extra": extra or {},
+        "report": report,
     }
     fs.write_text(spark, f"{stage}/{_MANIFEST}", json.dumps(manifest, default=str))
     if before_apply is not None:

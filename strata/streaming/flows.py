@@ -18,6 +18,7 @@ being discarded.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import cdc, quality
+from strata.session import fresh_name
 from strata.sources import fs, tables
 
 BATCH = "batch_id"
 BUCKET = "_bucket"
+#: A change target whose buckets outgrow this gets more of them.
+BUCKET_BYTES = 256 * 1024 * 1024
 #: File streams skip files much older than the newest one unless told otherwise;
 #: a copied file may keep any old time stamp.
 ANY_AGE = {"maxFileAge": "36500d"}
@@ -69,7 +73,7 @@ class StreamSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.table:
-            return spark.readStream.table(self.table)
+            return spark.readStream.options(**ANY_AGE).table(self.table)
         folder, options = self._place(spark)
         reader = spark.readStream.schema(self.schema(spark)).options(**options, **ANY_AGE)
         if self.max_files_per_trigger:
@@ -198,9 +202,16 @@ def stage(
 
 @dataclass(frozen=True)
 class ChangeTarget:
-    """A table kept current from changes: type 1 (one row per key) or type 2
-    (one row per version), stored in ``buckets`` hash buckets of the key so a
-    batch rewrites only the buckets it touches."""
+    """A table kept current from changes: type 1 (one row per key), type 2 (one
+    row per version) or type 0 (every change), stored in hash buckets of the key so
+    that a batch rewrites only the buckets it touches.
+
+    ``buckets`` is their first number; it doubles whenever the table has outgrown
+    them. Type 2 takes the options of ``cdc.scd2`` for tracked and stored columns;
+    such a history can't tell all of its changes, so they are kept beside it.
+    ``skipped_path`` holds the number of changes without a sequence value, which
+    are then left out instead of failing the job.
+    """
 
     name: str
     path: str
@@ -208,24 +219,77 @@ class ChangeTarget:
     sequence: str
     scd_type: int = 1
     buckets: int = 8
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    track: tuple[str, ...] | None = None
+    track_except: tuple[str, ...] | None = None
+    columns: tuple[str, ...] | None = None
+    except_columns: tuple[str, ...] | None = None
+    bucket_bytes: int = BUCKET_BYTES
+    skipped_path: str | None = None
+
+    def layout(self, spark: SparkSession) -> tuple[str, int]:
+        """The folder that holds the rows now, and its number of buckets."""
+        path = f"{self.path}.layout.json"
+        if not fs.exists(spark, path):
+            return self.path, self.buckets
+        stored = json.loads(fs.read_text(spark, path))
+        return stored["folder"], stored["buckets"]
+
+    def set_layout(self, spark: SparkSession, folder: str, buckets: int) -> None:
+        fs.write_text(spark, f"{self.path}.layout.json", json.dumps({"folder": folder, "buckets": buckets}))
+
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
+
+    @property
+    def options(self) -> dict:
+        named = {n: getattr(self, n) for n in ("track", "track_except", "columns", "except_columns")}
+        return {n: list(v) for n, v in named.items() if v is not None}
+
+    def change_log(self) -> ChangeTarget | None:
+        """Where the changes behind a history with options are kept."""
+        if self.scd_type != 2 or not self.options:
+            return None
+        return ChangeTarget(f"{self.name}_changes", f"{self.path}_changes", self.keys, self.sequence, 0, self.buckets, bucket_bytes=self.bucket_bytes)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The stored rows without the bucket column."""
-        if not fs.exists(spark, self.path):
+        folder, _ = self.layout(spark)
+        if not fs.exists(spark, folder):
             if schema is None:
                 raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], self.output_schema(schema))
-        return spark.read.parquet(self.path).drop(BUCKET)
+            return spark.createDataFrame([], self.output_schema(spark, schema))
+        return spark.read.parquet(folder).drop(BUCKET)
+
+    def fold(self, changes: DataFrame) -> DataFrame:
+        """The rows to store for keys whose changes are all at hand."""
+        if self.scd_type == 0:
+            return cdc.collapse_ties(changes, self.keys, self.sequence)
+        if self.scd_type == 1:
+            return cdc.latest_per_key(changes, self.keys, self.sequence)
+        return cdc.scd2(changes, self.keys, self.sequence, **self.options)
+
+    def output_schema(self, spark: SparkSession, changes: T.StructType) -> T.StructType:
+        return self.fold(spark.createDataFrame([], changes)).schema
+
 
-    def output_schema(self, changes: T.StructType) -> T.StructType:
-        fields = list(changes.fields)
-        if self.scd_type == 2:
-            seq_type = changes[self.sequence].dataType
-            fields += [T.StructField(cdc.VALID_FROM, seq_type), T.StructField(cdc.VALID_TO, seq_type)]
-        return T.StructType(fields)
+def _with_room(spark: SparkSession, target: ChangeTarget) -> tuple[str, int]:
+    """The target's layout, after giving it more buckets if it has outgrown them.
+
+    The rows are written to a new folder, which counts once the layout names it; a
+    stop before that changes nothing. As the number doubles at least, a row is
+    moved a few times in the life of a table, however large it grows.
+    """
+    folder, buckets = target.layout(spark)
+    size = fs.size(spark, folder)
+    if size <= 2 * buckets * target.bucket_bytes:
+        return folder, buckets
+    while size > buckets * target.bucket_bytes:
+        buckets *= 2
+    moved = fresh_name(target.path)
+    rows = spark.read.parquet(folder).withColumn(BUCKET, target.bucket(buckets))
+    tables.clustered(rows, BUCKET).write.partitionBy(BUCKET).parquet(moved)
+    target.set_layout(spark, moved, buckets)
+    return moved, buckets
 
 
 def apply_changes_batch(
@@ -239,50 +303,71 @@ def apply_changes_batch(
     that runs again after a stop finds the keys it appended before and folds
     them in a rewrite, where equal changes collapse, so nothing is doubled.
     """
-    tables.recover_path_rewrites(spark, target.path, staging_root)
-    changes = cdc.require_sequence(changes, target.sequence).withColumn(BUCKET, target.bucket())
-    keys = list(target.keys)
-    changes = changes.persist()
+    changes = cdc.require_sequence(changes, target.sequence).persist()
     try:
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
+        log = target.change_log()
+        if log is None:
+            _apply_to_buckets(spark, target, changes, staging_root, complete=False)
             return
-        if fs.exists(spark, target.path):
-            stored = spark.read.parquet(target.path).where(F.col(BUCKET).isin(touched))
-        else:
-            out_schema = target.output_schema(changes.drop(BUCKET).schema)
-            stored = spark.createDataFrame(
-                [], T.StructType([*out_schema.fields, T.StructField(BUCKET, T.IntegerType())])
-            )
-        stored_keys = stored.select(*keys).distinct()
-        known = changes.join(stored_keys, keys, "left_semi")
-        rewrite = sorted(r[0] for r in known.select(BUCKET).distinct().collect())
-        fresh = changes.join(stored_keys, keys, "left_anti").where(~F.col(BUCKET).isin(rewrite))
-        fresh_rows = _fold(fresh, stored.limit(0), target)
-        fresh_rows.select(*stored.columns).write.mode("append").partitionBy(BUCKET).parquet(target.path)
-        if rewrite:
-            in_rewrite = changes.where(F.col(BUCKET).isin(rewrite))
-            rows = _fold(in_rewrite, stored.where(F.col(BUCKET).isin(rewrite)), target)
-            tables.rewrite_path_partitions(
-                spark, target.path, rows.select(*stored.columns), staging_root=staging_root,
-                partition_col=BUCKET,
-            )
+        # First the log, then the histories of the batch's keys from all their changes.
+        apply_changes_batch(spark, log, changes, staging_root)
+        keys = changes.select(*target.keys).distinct()
+        if not changes.isEmpty():
+            _, buckets = log.layout(spark)
+            touched = _buckets_of(log, changes, buckets)
+            folder, _ = log.layout(spark)
+            known = spark.read.parquet(folder).where(F.col(BUCKET).isin(touched)).select(*changes.columns)
+            _apply_to_buckets(spark, target, known.join(keys, list(target.keys), "left_semi"), staging_root, complete=True)
     finally:
         changes.unpersist()
 
 
-def _fold(changes: DataFrame, stored: DataFrame, target: ChangeTarget) -> DataFrame:
-    """The new content of ``stored``'s buckets after ``changes``."""
+def _buckets_of(target: ChangeTarget, rows: DataFrame, buckets: int) -> list[int]:
+    return sorted(r[0] for r in rows.select(target.bucket(buckets)).distinct().collect())
+
+
+def _apply_to_buckets(
+    spark: SparkSession, target: ChangeTarget, changes: DataFrame, staging_root: str, complete: bool
+) -> None:
+    """Store what ``changes`` make of their keys. ``complete`` changes are all that
+    their keys ever had; otherwise the stored rows stand for the earlier ones."""
+    folder, buckets = target.layout(spark)
+    tables.recover_path_rewrites(spark, folder, staging_root)
+    folder, buckets = _with_room(spark, target)
     keys = list(target.keys)
-    if target.scd_type == 1:
-        both = stored.select(*changes.columns).unionByName(changes)
-        return cdc.latest_per_key(both, keys, target.sequence)
-    batch_keys = changes.select(*keys).distinct()
-    stored_touched = stored.join(batch_keys, keys, "left_semi")
-    untouched = stored.join(batch_keys, keys, "left_anti")
-    history_in = cdc.as_changes(stored_touched).select(*changes.columns).unionByName(changes)
-    history = cdc.scd2(history_in.drop(BUCKET), keys, target.sequence).withColumn(BUCKET, target.bucket())
-    return untouched.unionByName(history.select(*untouched.columns))
+    touched = _buckets_of(target, changes, buckets)
+    if not touched:
+        return
+    bucketed = lambda rows: rows.withColumn(BUCKET, target.bucket(buckets))
+    if fs.exists(spark, folder):
+        stored = spark.read.parquet(folder).where(F.col(BUCKET).isin(touched))
+    else:
+        stored = bucketed(spark.createDataFrame([], target.output_schema(spark, changes.schema)))
+        target.set_layout(spark, folder, buckets)
+    stored_keys = stored.select(*keys).distinct()
+    rewrite = _buckets_of(target, changes.join(stored_keys, keys, "left_semi"), buckets)
+    fresh = changes.join(stored_keys, keys, "left_anti").where(~target.bucket(buckets).isin(rewrite))
+    fresh_rows = tables.clustered(bucketed(target.fold(fresh)), BUCKET)
+    fresh_rows.select(*stored.columns).write.mode("append").partitionBy(BUCKET).parquet(folder)
+    if rewrite:
+        now = stored.where(F.col(BUCKET).isin(rewrite)).drop(BUCKET)
+        ours = changes.where(target.bucket(buckets).isin(rewrite))
+        batch_keys = ours.select(*keys).distinct()
+        if not complete:
+            earlier = now.join(batch_keys, keys, "left_semi")
+            ours = cdc.as_changes(earlier).select(*changes.columns).unionByName(ours)
+        rows = now.join(batch_keys, keys, "left_anti").unionByName(target.fold(ours).select(*now.columns))
+        tables.rewrite_path_partitions(
+            spark, folder, bucketed(rows).select(*stored.columns), staging_root=staging_root, partition_col=BUCKET,
+        )
+
+
+def _set_aside_unordered(spark: SparkSession, target: ChangeTarget, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch without changes that have no place in the order; their number is kept per batch."""
+    unordered = batch.where(F.col(target.sequence).isNull())
+    line = unordered.agg(F.lit(target.name).alias("dataset"), F.count("*").alias("skipped_rows"))
+    write_batch_partition(line, target.skipped_path, batch_id)
+    return batch.where(F.col(target.sequence).isNotNull())
 
 
 def apply_changes(
@@ -293,10 +378,13 @@ def apply_changes(
     staging_root: str,
 ) -> None:
     """Keep ``target`` current from a stream of changes."""
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_changes_batch(spark, target, batch, staging_root)
-    )
-    run_until_caught_up(writer, checkpoint)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if target.skipped_path:
+            batch = _set_aside_unordered(spark, target, batch, batch_id)
+        apply_changes_batch(spark, target, batch, staging_root)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
 
 
 # ---------------------------------------------------------------------------

@@ -1,11 +1,12 @@
 import datetime as dt
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from strata.operators import cdc
+from strata.operators import cdc, history
 from strata.streaming import flows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -138,3 +139,55 @@ def test_history_options_are_combined_or_refused(spark):
         cdc.scd2(changes, ["id"], "at", track=["region"], deletes=F.col("at") == 2)
     with pytest.raises(ValueError):
         cdc.scd1(changes, ["id"], "at", ignore_null_updates=True, deletes=F.col("at") == 2)
+
+
+@pytest.mark.parametrize("options", [{"track": ("region",)}, {"track_except": ("customer_name",), "except_columns": ("customer_name",)}])
+def test_tracked_history_does_not_depend_on_batches(spark, workdir, options):
+    """Late changes split a collapsed version; the stored history equals one computed from all changes."""
+    rng = random.Random(3)
+    changes = [(rng.randint(1, 5), rng.choice(["Ann", "Bo", None]), rng.choice(["East", "West"]), ts(rng.randint(0, 9))) for _ in range(50)]
+    changes += [(9, "a", "East", ts(1)), (9, "b", "East", ts(5)), (9, "c", "West", ts(3))]
+    target = flows.ChangeTarget("t", f"{workdir}/target", ("customer_id",), "last_updated", 2, 4, **options)
+    for batch in [changes[:20], changes[20:21], changes[21:52], changes[21:52], [], changes[52:], changes[:5]]:
+        flows.apply_changes_batch(spark, target, spark.createDataFrame(batch, CUST), f"{workdir}/staging")
+    whole = cdc.scd2(spark.createDataFrame(changes, CUST), ["customer_id"], "last_updated", **target.options)
+    assert rows(target.read(spark)) == rows(whole)
+    late = target.read(spark).where("customer_id = 9")
+    assert rows(late, "region", "valid_from", "valid_to") == [("East", ts(1), ts(3)), ("East", ts(5), None), ("West", ts(3), ts(5))]
+
+
+def test_growing_target_gets_more_buckets_with_few_files(spark, workdir):
+    import glob
+
+    target = flows.ChangeTarget("t", f"{workdir}/target", ("customer_id",), "last_updated", 1, 2, bucket_bytes=20_000)
+    batch = lambda low, high: spark.range(low, high, 1, 16).selectExpr(
+        "id as customer_id", "sha2(cast(id as string), 256) as customer_name", "'East' as region", "timestamp_seconds(id) as last_updated"
+    )
+    for low, high in ((0, 100), (100, 10_000), (9_000, 9_500), (10_000, 10_010)):
+        flows.apply_changes_batch(spark, target, batch(low, high), f"{workdir}/staging")
+    folder, buckets = target.layout(spark)
+    sizes = [sum(map(os.path.getsize, glob.glob(f"{b}/*.parquet"))) for b in glob.glob(f"{folder}/_bucket=*")]
+    assert buckets >= 16 and len(sizes) == buckets and max(sizes) < 3 * 20_000
+    assert len(glob.glob(f"{folder}/*/*.parquet")) <= 3 * buckets
+    assert target.read(spark).count() == target.read(spark).select("customer_id").distinct().count() == 10_010
+
+
+def test_as_of_merge_equals_range_join(spark):
+    """One customer holds a third of all facts; some have no customer, no time or no valid version."""
+    rng = random.Random(6)
+    times = lambda n: sorted(rng.sample(range(24 * 90), n))
+    versions = [
+        (key, f"r{start}", ts(start), None if stop is None else ts(stop))
+        for key in range(8) for cuts in [times(rng.randint(1, 6))] for start, stop in zip(cuts, [*cuts[1:], rng.choice([None, 2300])])
+    ]
+    facts = [(rng.choice([1, 1, 1, 1, *range(10), None]), i, None if i % 50 == 0 else ts(rng.randrange(24 * 100))) for i in range(1500)]
+    facts += [(key, -1, start) for key, _, start, _ in versions] * 2
+    dim = spark.createDataFrame(versions, "id int, region string, valid_from timestamp, valid_to timestamp")
+    fact = spark.createDataFrame(facts, "id int, n int, at timestamp")
+    expected = sorted(
+        (key, n, at, region) for key, n, at in facts for k, region, start, stop in versions
+        if key == k and at and start <= at and (stop is None or at < stop)
+    )
+    found = history.pick_versions(fact, dim, "id", "as_of", "at")
+    assert found.columns == ["id", "n", "at", "region"]
+    assert sorted(map(tuple, found.collect())) == expected

@@ -111,12 +111,13 @@ def test_three_day_merge_and_load_history(spark, workdir):
         "driverId bigint, dob date, name struct<forename:string, surname:string>",
     )
     day = dt.date(2021, 3, 28)
-    out = racing.three_day_merge(spark, drivers, f"{db}.dm", f"{db}.dm_hist", f"{workdir}/staging", day)
+    out = racing.three_day_merge(spark, drivers, f"{db}.dm", f"{db}.dm_hist", f"{workdir}/staging", [day + dt.timedelta(i) for i in range(3)])
     got = {r.driverId: r for r in out.collect()}
     assert len(got) == 20
     assert all(r.forename == r.forename.upper() and "SS" in r.forename for r in got.values())
     assert [got[i].createdDate for i in (1, 11, 16)] == [day, day + dt.timedelta(1), day + dt.timedelta(2)]
     assert [got[i].updatedDate for i in (1, 6, 11, 16)] == [day + dt.timedelta(2), day + dt.timedelta(1), None, None]
+    assert spark.table("drivers_day2").count() == 10  # the batches are views, too
     hist = rows(merge.load_history(spark, f"{db}.dm_hist"))
     assert hist == [(1, "MERGE", 10, 0), (2, "MERGE", 5, 5), (3, "MERGE", 5, 5)]
 
@@ -197,3 +198,45 @@ def test_rewrites_of_a_dropped_table_do_not_return(spark, workdir):
     assert tables.recover_rewrites(spark, t, staging) == 0
     tables.typed_table(spark, t, "k bigint, v string")
     assert tables.recover_rewrites(spark, t, staging) == 0 and spark.table(t).count() == 0
+
+
+def test_equal_source_rows_count_as_one_match(spark, workdir):
+    db = _db(spark, workdir)
+    t, staging = f"{db}.t", f"{workdir}/staging"
+    merge.upsert_table(spark, t, spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "c", 1)], SCHEMA), ["k"], staging_root=staging)
+    repeats = spark.createDataFrame([(1, None, 1)] * 3 + [(9, "x", 1)] * 2, SCHEMA)
+    merge.upsert_table(spark, t, repeats, ["k"], staging_root=staging)
+    # Both stored rows of key 1 are updated once; new rows are inserted, repeats included.
+    assert rows(spark.table(t), "k", "v") == [(1, None), (1, None), (2, "c"), (9, "x"), (9, "x")]
+
+
+def test_rows_without_a_whole_key_are_dealt_over_tasks(spark):
+    """A third of the rows lack the key; no task may get them all."""
+    n = 3000
+    stored = spark.range(n).selectExpr("if(id % 3 = 0, null, id) as k", "cast(id as string) as v", "1 as p")
+    source = spark.range(n).selectExpr("if(id % 3 = 0, null, id) as k", "concat('n', id) as v", "1 as p")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = merge.merge_rows(stored, source, ["k"])
+        sizes = [r["count"] for r in merged.where("k is null").groupBy(F.spark_partition_id()).count().collect()]
+        assert rows(merged.groupBy(merge.ACTION).count()) == [("inserted", 1000), ("kept", 1000), ("updated", 2000)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(sizes) == 4 and max(sizes) < 700
+
+
+def test_report_follows_merges(spark, workdir):
+    db = _db(spark, workdir)
+    t, staging = f"{db}.t", f"{workdir}/staging"
+    load = lambda rows: merge.upsert_table(
+        spark, t, spark.createDataFrame(rows, SCHEMA), ["k"], staging_root=staging, partition_col="p", report_by="v"
+    )
+    report = lambda: sorted(tables.partition_report(spark, staging, t))
+    load([(1, "a", 1), (2, "a", 1), (3, "a", 2), (4, "a", 3)])
+    assert report() == [(1, "a", 2), (2, "a", 1), (3, "a", 1)]
+    load([(1, "b", 1), (3, "b", 1), (5, "b", 4)])  # partition 2 is left empty
+    assert report() == [(1, "a", 1), (1, "b", 2), (3, "a", 1), (4, "b", 1)]
+    tables.drop_report(spark, staging, t)
+    load([(6, "c", 4)])
+    assert report() == [(1, "a", 1), (1, "b", 2), (3, "a", 1), (4, "b", 1), (4, "c", 1)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +173,7 @@ def test_reports(spark, raw, workdir):
     lake = _lake(spark, raw, workdir, "r")
     _replay(lake, [D1, D2])
     assert rows(racing.deliveries_loaded(lake)) == [(D1,), (D2,)]
+    assert racing.deliveries_in_results(lake) == [D1, D2]
     assert racing.season_race_count(lake, 2020).first()[0] == 2
     board = rows(racing.season_leaderboard(lake, [2020]))
     assert ("Ana Lo", 2020, 2, 51.5, 1) in board
@@ -179,6 +181,11 @@ def test_reports(spark, raw, workdir):
     assert [r.table_name for r in counts] == sorted(r.table_name for r in counts)
     res = [r.race_id for r in counts if r.table_name == "results"]
     assert res == sorted(res, reverse=True)
+    for table in racing.RACE_PARTITIONED:  # the loads' own reports say the same
+        reported = [tuple(r) for r in racing.rows_by_race(lake, table).collect()]
+        assert reported == [(r.race_id, r.row_count) for r in counts if r.table_name == table]
+    plan = racing.race_results_rows(lake, D2)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*race_id#\d+L? IN \(11,12\)", plan)
 
 
 def test_delivery_filter_reaches_the_scan(spark, raw, workdir):

@@ -8,6 +8,7 @@ from decimal import Decimal
 from conftest import rows
 from strata.operators import standings
 from strata.plans import racing_reports, sales, sales_reports
+from strata.streaming.flows import StreamSource
 
 SALES = "sales_id BIGINT, customer_id BIGINT, product_id BIGINT, quantity INT, amount DECIMAL(12,2), sale_timestamp TIMESTAMP"
 
@@ -115,11 +116,17 @@ def test_another_source_rebuilds_the_staged_sales(spark, workdir):
         assert rows(sales.fact_sales(flow), "sales_id", "quantity") == expected
 
 
-def test_price_history_ignores_new_names(spark):
+def test_price_history_ignores_new_names(spark, workdir):
+    """The third change arrives late, in a second batch, and splits a stored version."""
     days = [dt.datetime(2024, 1, d) for d in range(1, 5)]
-    versions = spark.createDataFrame(
-        [(1, "a", "x", 5, days[0]), (1, "b", "x", 5, days[1]), (1, "b", "x", 6, days[2]), (1, "b", None, 6, days[3])],
-        "product_id BIGINT, product_name STRING, category STRING, price INT, last_updated TIMESTAMP",
-    ).selectExpr("*", "last_updated AS valid_from", "last_updated AS valid_to")
-    found = rows(sales_reports.price_history(versions), "price", "category", "last_updated", "valid_from", "valid_to")
+    changes = [(1, "a", "x", "5.10", days[0]), (1, "b", "x", "5.90", days[1]), (1, "b", "x", "6.00", days[2]), (1, "b", None, "6.00", days[3])]
+    lake = sales.open_lake(spark, f"{workdir}/lake", {"products": StreamSource(folder=f"{workdir}/products")})
+    for part in ([changes[0], changes[1], changes[3]], [changes[2]]):
+        rows_in = [(i, name, kind, Decimal(price), at) for i, name, kind, price, at in part]
+        batch = spark.createDataFrame(rows_in, "product_id BIGINT, product_name STRING, category STRING, price DECIMAL(12,2), last_updated TIMESTAMP")
+        batch.write.mode("append").parquet(f"{workdir}/products")
+        sales.stage_products(lake)
+        history = sales_reports.maintain_price_history(lake)
+    found = rows(history, "price", "category", "last_updated", "valid_from", "valid_to")
     assert found == [(5, "x", days[1], days[0], days[2]), (6, None, days[3], days[3], None), (6, "x", days[2], days[2], days[3])]
+    assert history.columns == ["product_id", "category", "price", "last_updated", "valid_from", "valid_to"]

@@ -87,15 +87,15 @@ def test_stream_views_use_no_python_workers(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_change_target_layout_is_recorded_once(spark, workdir):
+def test_change_target_keeps_its_layout(spark, workdir):
     src = f"{workdir}/src"
     spark.createDataFrame([(1, "a", "East", T)], "customer_id bigint, customer_name string, region string, last_updated timestamp").write.parquet(f"{src}/customers")
     lake = sales.open_lake(spark, f"{workdir}/lake", {"customers": StreamSource(folder=f"{src}/customers")}, buckets=3)
     sales.stage_dataset(lake, "customers_staged")
     sales.maintain_target(lake, "transformed_customers")
-    assert lake.bucket_count("transformed_customers") == 3
+    assert lake.target("transformed_customers").layout(spark)[1] == 3
     bigger = sales.open_lake(spark, f"{workdir}/lake", lake.sources, buckets=5)
-    assert bigger.bucket_count("transformed_customers") == 3  # fixed once recorded
+    assert bigger.target("transformed_customers").layout(spark)[1] == 3  # until it has outgrown them
 
 
 def test_source_reads_a_folder_of_part_files_of_any_age(spark, workdir):
@@ -121,3 +121,34 @@ def test_staged_dataset_without_rows_can_be_streamed(spark, workdir):
     rows_in = staged.read_stream(spark, spark.range(1).schema)
     flows.run_until_caught_up(rows_in.writeStream.format("noop"), f"{workdir}/checkpoint")
     assert staged.read(spark, spark.range(1).schema).count() == 0
+
+
+def test_customers_without_a_change_time_are_skipped_and_counted(spark, workdir):
+    changes = [(1, "ann", "East", T), (1, "bob", "West", None), (2, "eve", "West", None)]
+    src = f"{workdir}/src/customers"
+    lake = sales.open_lake(spark, f"{workdir}/lake", {"customers": StreamSource(folder=src)})
+    for part in (changes[:2], changes[2:]):
+        spark.createDataFrame(part, "customer_id bigint, customer_name string, region string, last_updated timestamp").write.mode("append").parquet(src)
+        sales.stage_customers(lake)
+        found = sales.current_customers(lake)
+        assert rows(found) == [(1, "ANN", "East", T)]
+    assert rows(sales.skipped_changes(lake)) == [("transformed_customers", 2)]
+
+
+def test_catalog_table_brings_old_files(spark, workdir):
+    name = "t_" + os.path.basename(workdir).replace("-", "_")
+    spark.range(3).coalesce(1).write.option("path", f"{workdir}/table").saveAsTable(name)
+    source = StreamSource(table=name)
+
+    def read():
+        flows.run_until_caught_up(source.read(spark).writeStream.format("parquet").option("path", f"{workdir}/out"), f"{workdir}/checkpoint")
+        return spark.read.parquet(f"{workdir}/out").count()
+
+    assert read() == 3
+    before = set(os.listdir(f"{workdir}/table"))
+    spark.range(3, 5).coalesce(1).write.mode("append").saveAsTable(name)
+    for added in set(os.listdir(f"{workdir}/table")) - before:
+        if added.endswith(".parquet"):
+            old = os.path.getmtime(f"{workdir}/table/{added}") - 10 * 86400
+            os.utime(f"{workdir}/table/{added}", (old, old))
+    assert read() == 5
