@@ -31,6 +31,9 @@ LEAST_SPREAD = (0.3, 0.3, 0.05, 0.05)
 USUAL_SPREAD = (1.5, 1.5, 0.05, 0.05)
 D = len(LEAST_SPREAD)
 
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
+FEW_GROUPS = 100_000  # a few hundred bytes each
+
 
 def chi_square_limit(share: float) -> float:
     """The value that ``share`` of the chi-square distribution with four degrees
@@ -123,26 +126,35 @@ def _diagonal(values: list[float]) -> Column:
     return F.array(*[F.lit(values[i] if i == j else 0.0) for i in range(D) for j in range(D)])
 
 
+def _broadcast_if_small(estimates: DataFrame) -> DataFrame:
+    """A stored table of groups, sent to every task if it has few enough: texts of
+    a large group then stay where they are. Otherwise Spark joins by group."""
+    return F.broadcast(estimates) if estimates.count() <= FEW_GROUPS else estimates
+
+
 def quality_verdicts(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
     """One row per document: its own columns but the text, the statistics,
     ``base_failed``, ``distance`` (squared, NULL for texts that failed the
-    limits) and ``kept``. NULL is a language or source like any other."""
-    rows = rule_statistics(docs, text).drop(text)
+    limits) and ``kept``. NULL is a language or source like any other. Own columns
+    with the name of a result give way to it."""
+    own = [c for c in docs.columns if c != text and c not in RESULTS]
+    apart = docs.select(F.struct(*own).alias("own"), F.col(text).alias("text"), F.col(language).alias("l"), F.col(source).alias("s"))
+    rows = rule_statistics(apart, "text").drop("text")
     n, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
     vector = F.array(F.log1p("n_words"), chars / n, F.sqrt(F.col("n_symbols") / chars), F.sqrt(F.col("n_repeat_words") / n))
     # The texts are read once; all later steps work on a few numbers per document.
     rows = rows.withColumn("x", F.when(~F.col("base_failed"), vector)).checkpoint()
     # Every text counts for its language, [l], and for its source there, [l, s].
-    one, both = F.array(language), F.array(language, source)
+    one, both = F.array("l"), F.array("l", "s")
     everyone = rows.where(F.col("x").isNotNull()).select(F.explode(F.array(one, both)).alias("g"), "x")
     middle = everyone.groupBy("g").agg(*[F.percentile_approx(F.get("x", F.lit(i)), F.lit(0.5)).alias(f"m{i}") for i in range(D)])
     start = _diagonal([1 / (4 * s**2) for s in LEAST_SPREAD])
     known = middle.select("g", F.array(*[F.col(f"m{i}") for i in range(D)]).alias("centre"), start.alias("inverse")).checkpoint()
     for _ in range(STEPS):
-        measured = everyone.join(known, "g").select("g", "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
+        measured = everyone.join(_broadcast_if_small(known), "g").select("g", "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
         core = measured.groupBy("g").agg(F.percentile_approx("d", F.lit(CORE_SHARE)).alias("limit"))
         known = _spread(measured.join(core, "g").where("d <= limit"), ["g"]).checkpoint()
-    measured = everyone.join(known, "g").select("g", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
+    measured = everyone.join(_broadcast_if_small(known), "g").select("g", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
     # The core is narrower than the whole: widen it until the median text is where it should be.
     scale = F.greatest(F.percentile_approx("d", F.lit(0.5)) / CHI2_MEDIAN, F.lit(1.0))
     sized = measured.groupBy("g").agg(F.count("*").alias("n"), scale.alias("scale"))
@@ -156,7 +168,8 @@ def quality_verdicts(docs: DataFrame, text: str = "text", language: str = "lang"
         _blend(F.col("centre"), F.col("l_centre"), F.col("n")).alias("centre"),
         _inverse(_blend(F.col("cov"), F.col("l_cov"), F.col("n"))).alias("inverse"),
     ).checkpoint()
-    judged = rows.withColumn("g", both).join(blended, "g", "left")
-    return judged.withColumn("distance", _distance(F.col("x"), F.col("centre"), F.col("inverse"))).withColumn(
+    judged = rows.withColumn("g", both).join(_broadcast_if_small(blended), "g", "left")
+    judged = judged.withColumn("distance", _distance(F.col("x"), F.col("centre"), F.col("inverse"))).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    ).drop("g", "x", "centre", "inverse")
+    )
+    return judged.select(*[F.col("own").getField(c).alias(c) for c in own], *RESULTS)

@@ -27,13 +27,14 @@ def test_statistics_equal_plain_python(spark):
         size = rng.choice([2, 8, 500])
         texts.append("".join(f"w{rng.randrange(size)}" + rng.choice([" ", " ", "\n", " # ", "\u000b"]) for _ in range(rng.randrange(60))))
     rows = [(i, t, rng.choice(["en", None]), rng.choice(["a", None])) for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as g", "2 as x")
-    found = {r.doc_id: r for r in quality_verdicts(docs.drop("g", "x")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as g", "2 as x", "3 as centre", "'own' as kept")
+    found = {r.doc_id: r for r in quality_verdicts(docs).collect()}
     assert len(found) == len(rows)
     for i, text in enumerate(texts):
         r = found[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(text), text
         assert not (r.base_failed and r.kept)
+        assert (r.g, r.x, r.centre) == (1, 2, 3)
 
 
 def test_limits_are_chi_square_quantiles():
