@@ -8,6 +8,8 @@ the millisecond columns are not always filled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,3 +188,30 @@ def championship_progression(race_results: DataFrame, races: DataFrame) -> DataF
     return running.withColumn("rank", F.rank().over(after)).join(ids, same_number).select(
         "race_year", F.col("held_id").alias("race_id"), "race_number", *driver, "total_points", "wins", "rank"
     )
+
+
+#: Id columns of each feed and the snapshot that must hold them under the same name.
+REFERENCES = {
+    "results": {"raceId": "races", "driverId": "drivers", "constructorId": "constructors"},
+    "pit_stops": {"raceId": "races", "driverId": "drivers"},
+    "lap_times": {"raceId": "races", "driverId": "drivers"},
+    "qualifying": {"raceId": "races", "driverId": "drivers", "constructorId": "constructors"},
+    "races": {"circuitId": "circuits"},
+}
+
+
+def missing_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids in each delivery that its own snapshots don't hold, with the number of
+    rows that name them: these rows drop out of the presentation joins."""
+    feed = lambda name: _table(spark, folder, name)
+    parts = []
+    for table, columns in REFERENCES.items():
+        for column, snapshot in columns.items():
+            # Counted first, so that one row per id is compared. A NULL id equals none.
+            named = feed(table).groupBy("file_date", column).agg(F.count("*").alias("row_count"))
+            missing = named.join(feed(snapshot), ["file_date", column], "left_anti")
+            parts.append(missing.select(
+                "file_date", F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col(column).cast("bigint").alias("missing_id"), "row_count",
+            ))
+    return reduce(DataFrame.unionByName, parts)

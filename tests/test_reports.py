@@ -130,3 +130,20 @@ def test_price_history_ignores_new_names(spark, workdir):
     found = rows(history, "price", "category", "last_updated", "valid_from", "valid_to")
     assert found == [(5, "x", days[1], days[0], days[2]), (6, None, days[3], days[3], None), (6, "x", days[2], days[2], days[3])]
     assert history.columns == ["product_id", "category", "price", "last_updated", "valid_from", "valid_to"]
+
+
+def test_missing_references_look_at_their_own_delivery_only(spark, workdir):
+    ids = {"races": "raceId", "drivers": "driverId", "constructors": "constructorId", "circuits": "circuitId"}
+    held = {"races": [("d1", 1, 5), ("d1", 1, 5), ("d2", 2, None)], "drivers": [("d1", 7), ("d2", 7)], "constructors": [("d1", 3)], "circuits": [("d1", 5)]}
+    for name, key in ids.items():
+        schema = f"file_date STRING, {key} BIGINT" + (", circuitId BIGINT" if name == "races" else "")
+        spark.createDataFrame(held[name], schema).write.parquet(f"{workdir}/{name}.parquet")
+    finishes = [("d1", 1, 7, 3), ("d1", 2, 7, 3), ("d1", 2, 7, 4), ("d2", 2, None, 3)]
+    for name in ("results", "qualifying", "pit_stops", "lap_times"):
+        rows_in = finishes if name == "results" else []
+        spark.createDataFrame(rows_in, "file_date STRING, raceId BIGINT, driverId BIGINT, constructorId BIGINT").write.parquet(f"{workdir}/{name}.parquet")
+    found = racing_reports.missing_references(spark, workdir)
+    assert rows(found) == rows(spark.createDataFrame([
+        ("d1", "results", "raceId", 2, 2), ("d1", "results", "constructorId", 4, 1), ("d2", "results", "driverId", None, 1),
+        ("d2", "results", "constructorId", 3, 1), ("d2", "races", "circuitId", None, 1),
+    ], found.schema))
