@@ -10,15 +10,15 @@ surroundings, where each window learns whether a smaller key holds it.
 from __future__ import annotations
 
 import hashlib
-from zlib import decompress
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import decompress
 
 from strata.llm.text_blocks import (
-    ANSWER, answered, is_in, repeated, sent_rows, SENT, shared_by_blocks, sliding_minimum, text_blocks, with_answers,
+    ANSWER, is_in, repeated, sent_rows, SENT, sliding_minimum, text_blocks, with_answers,
 )
 from strata.llm.word_codes import mixed, window_codes
 
@@ -28,6 +28,9 @@ ANCHOR = 8
 CONTEXT = WINDOW - CHOICES + 1  # bytes from the anchor on that all its windows hold
 PIECE = WINDOW + CHOICES - 1  # bytes of all windows that an anchor may have
 POSITION_BITS = np.uint64(28)
+#: Codes of contexts travel with so many bytes, beside the number of their bucket. Two contexts with one
+#: code only cost a needless comparison, and a bucket holds a few 100,000 of them at any size of the corpus.
+CONTEXT_BYTES = 5
 NO_KEY = np.iinfo(np.int64).max
 #: What an anchor sends: its piece, the first window inside the document and the one behind the last, the key.
 RECORD = np.dtype([("piece", np.uint8, PIECE), ("low", np.uint8), ("high", np.uint8), ("key", "<i8")])
@@ -36,7 +39,7 @@ RECORD = np.dtype([("piece", np.uint8, PIECE), ("low", np.uint8), ("high", np.ui
 class _Block:
     """The bytes of a block's documents in one array, and their anchors."""
 
-    def __init__(self, docs: pd.DataFrame) -> None:
+    def __init__(self, docs: pd.DataFrame, buckets: int) -> None:
         self.texts = [t.encode("utf-8", "surrogatepass") for t in docs["text"]]
         self.keys = np.array([NO_KEY if k is None else int(k) for k in docs["key"]], np.int64)
         sizes = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
@@ -56,7 +59,8 @@ class _Block:
             # An anchor of two documents' windows can't be: it lies inside each of its windows.
             new = np.diff(self.owner, prepend=-1) != 0
             self.anchors, self.anchor_of = self.owner[new], np.cumsum(new) - 1
-            self.context = window_codes(codes, CONTEXT)[self.anchors]
+            number, bucket = np.divmod(window_codes(codes, CONTEXT)[self.anchors], np.uint64(buckets))
+            self.context = (number & np.uint64((1 << 8 * CONTEXT_BYTES) - 1)) * np.uint64(buckets) + bucket
 
     def records(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchors (by index) whose context occurs again, their records and piece codes."""
@@ -79,6 +83,29 @@ class _Block:
         return chosen, records, mixed(code)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CONTEXT_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    numbers = np.zeros((len(data) // CONTEXT_BYTES, 8), np.uint8)
+    numbers[:, :CONTEXT_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, CONTEXT_BYTES)
+    return numbers.view("<u8").ravel()
+
+
+def _shared_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    """For every block, those of its contexts in this bucket that another block sent too."""
+    own = [_unpacked(c) for c in rows["codes"]]
+    shared = repeated(np.concatenate(own))
+    return rows[["block", "bucket"]].assign(codes=[_packed(c[is_in(c, shared)]) for c in own])
+
+
+def _contexts_in(answers: pd.DataFrame, buckets: int) -> np.ndarray:
+    """The contexts that a block's answers name, ascending."""
+    parts = [_unpacked(c) * np.uint64(buckets) + np.uint64(b) for b, c in zip(answers["bucket"], answers["codes"])]
+    return np.sort(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
+
+
 def _first_holders(codes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of equal codes the index with the smallest key; and for every code the index of its holder."""
     order = np.lexsort((keys, codes))
@@ -125,19 +152,21 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     blocks, count = text_blocks(docs, key, text)
 
     def contexts(rows: pd.DataFrame) -> pd.DataFrame:
-        return sent_rows(rows["block"].iloc[0], count, np.unique(_Block(rows).context))
+        sent = sent_rows(rows["block"].iloc[0], count, np.unique(_Block(rows, count).context))
+        return sent.assign(codes=[_packed(np.frombuffer(c, np.uint64) // np.uint64(count)) for c in sent["codes"]])
 
     def pieces(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        block = _Block(rows)
-        chosen, records, codes = block.records(answered(answers))
+        block = _Block(rows, count)
+        chosen, records, codes = block.records(_contexts_in(answers, count))
         first, _ = _first_holders(codes, records["key"])
         number = rows["block"].iloc[0] if len(rows) else 0
         return sent_rows(number, count, codes[first], records[first], by=block.context[chosen[first]])
 
     def cut(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        block = _Block(rows)
+        block = _Block(rows, count)
         kinds = answers["bucket"] < 0
-        chosen, records, codes = block.records(answered(answers[kinds]))
+        about_contexts = answers[kinds].assign(bucket=-1 - answers["bucket"][kinds])
+        chosen, records, codes = block.records(_contexts_in(about_contexts, count))
         table = np.frombuffer(b"".join(answers["codes"][~kinds]), np.uint64).reshape(-1, 2)
         table = table[np.argsort(table[:, 0])]
         bits = np.zeros(len(block.anchors), np.uint64)
@@ -162,7 +191,8 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
             begin = end
         return pd.DataFrame(out, columns=[key, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    shared = shared_by_blocks(blocks.groupBy("block").applyInPandas(contexts, SENT))
+    sent = blocks.groupBy("block").applyInPandas(contexts, SENT)
+    shared = sent.groupBy("bucket").applyInPandas(_shared_contexts, ANSWER)
     seen = with_answers(blocks, shared, pieces, SENT).groupBy("bucket").applyInPandas(_seen_before, ANSWER)
     # The last step needs both answers; those about contexts are told apart by a negative bucket.
     both = shared.selectExpr("block", "-1 - bucket as bucket", "codes").unionAll(seen)

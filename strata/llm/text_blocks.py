@@ -10,12 +10,12 @@ more than one per block.
 from __future__ import annotations
 
 from collections.abc import Callable
-from zlib import compress
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress
 
 BLOCK_BYTES = 4 << 20
 SENT = "block int, bucket int, codes binary, extra binary"
@@ -50,7 +50,7 @@ def sent_rows(
             "block": block,
             "bucket": bucket[begins].astype("int32"),
             "codes": [codes[p].tobytes() for p in parts] if len(codes) else [],
-            "extra": [b"" if extra is None else compress(extra[p].tobytes(), 1) for p in parts] if len(codes) else [],
+            "extra": [b"" if extra is None else compress(extra[p].tobytes(), 3) for p in parts] if len(codes) else [],
         }
     ).astype({"block": "int32"})
 
