@@ -20,17 +20,19 @@ from zstandard import decompress
 from strata.llm.text_blocks import (
     ANSWER, is_in, repeated, sent_rows, SENT, sliding_minimum, text_blocks, with_answers,
 )
-from strata.llm.word_codes import mixed, window_codes
+from strata.llm.word_codes import FACTOR, mixed, window_codes
 
 WINDOW = 50
 CHOICES = 27  # places at which a window may have its anchor: its first 27
 ANCHOR = 8
-CONTEXT = WINDOW - CHOICES + 1  # bytes from the anchor on that all its windows hold
+CONTEXT = WINDOW - CHOICES + 1  # bytes from the anchor on that all its windows hold: three times ANCHOR
 PIECE = WINDOW + CHOICES - 1  # bytes of all windows that an anchor may have
 POSITION_BITS = np.uint64(28)
 #: Codes of contexts travel with so many bytes, beside the number of their bucket. Two contexts with one
 #: code only cost a needless comparison, and a bucket holds a few 100,000 of them at any size of the corpus.
 CONTEXT_BYTES = 5
+#: A code for each byte value at each place of a piece, and for its two limits.
+CODES = mixed(np.arange(1, (PIECE + 2) * 256 + 1, dtype=np.uint64)).reshape(-1, 256)
 NO_KEY = np.iinfo(np.int64).max
 #: What an anchor sends: its piece, the first window inside the document and the one behind the last, the key.
 RECORD = np.dtype([("piece", np.uint8, PIECE), ("low", np.uint8), ("high", np.uint8), ("key", "<i8")])
@@ -52,14 +54,18 @@ class _Block:
         self.context = np.empty(0, np.uint64)
         if len(self.starts):
             codes = self.data.astype(np.uint64) + np.uint64(1)
-            order = window_codes(codes, ANCHOR) >> POSITION_BITS << POSITION_BITS
+            short = window_codes(codes, ANCHOR)
+            order = short >> POSITION_BITS << POSITION_BITS
             order |= np.arange(len(order), dtype=np.uint64)
             least = sliding_minimum(order, CHOICES)[self.starts]
             self.owner = (least & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))).astype(np.int64)
             # An anchor of two documents' windows can't be: it lies inside each of its windows.
             new = np.diff(self.owner, prepend=-1) != 0
             self.anchors, self.anchor_of = self.owner[new], np.cumsum(new) - 1
-            number, bucket = np.divmod(window_codes(codes, CONTEXT)[self.anchors], np.uint64(buckets))
+            context = np.zeros(len(self.anchors), np.uint64)
+            for place in range(0, CONTEXT, ANCHOR):
+                context = context * FACTOR + short[self.anchors + place]
+            number, bucket = np.divmod(mixed(context), np.uint64(buckets))
             self.context = (number & np.uint64((1 << 8 * CONTEXT_BYTES) - 1)) * np.uint64(buckets) + bucket
 
     def records(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,15 +78,17 @@ class _Block:
         records["low"] = np.maximum(begins - at, 0)
         records["high"] = np.minimum(self.ends[doc] - WINDOW + 1 - at, CHOICES)
         records["key"] = self.keys[doc]
-        place = at[:, None] + np.arange(PIECE)
-        outside = (place < begins[:, None]) | (place >= self.ends[doc][:, None])
-        piece = self.data[np.clip(place, 0, max(len(self.data) - 1, 0))] if len(chosen) else np.zeros((0, PIECE), np.uint8)
-        piece[outside] = 0
+        padded = np.pad(self.data, PIECE)
+        piece = np.lib.stride_tricks.sliding_window_view(padded, PIECE)[at + PIECE]
+        ends = self.ends[doc] if len(chosen) else at
+        edge = np.flatnonzero((at < begins) | (at + PIECE > ends))
+        place = at[edge, None] + np.arange(PIECE)
+        piece[edge] *= (place >= begins[edge, None]) & (place < ends[edge, None])
         records["piece"] = piece
         code = np.zeros(len(chosen), np.uint64)
-        for column in (*piece.T, records["low"], records["high"]):
-            code = code * np.uint64(0x9E3779B97F4A7C15) + column + np.uint64(1)
-        return chosen, records, mixed(code)
+        for codes, column in zip(CODES, (*np.ascontiguousarray(piece.T), records["low"], records["high"])):
+            code += codes[column]
+        return chosen, records, code
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -119,11 +127,22 @@ def _seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     """For every record of a bucket, which of its windows a smaller key holds, as bits."""
     records = np.frombuffer(b"".join(map(decompress, rows["extra"])), RECORD)
     names = np.frombuffer(b"".join(rows["codes"]), np.uint64)
+    low, high, keys = (records[name].copy() for name in ("low", "high", "key"))
     earlier = np.zeros(len(records), np.uint64)
-    codes, keys, record, offset = _windows(records)
-    _, holder = _first_holders(codes, keys)
-    seen = keys[holder] < keys
-    np.bitwise_or.at(earlier, record[seen], np.uint64(1) << offset[seen].astype(np.uint64))
+    # Equal windows lie at equal places of their pieces, so each place is compared by itself.
+    sums = np.zeros((PIECE + 1, len(records)), np.uint64)
+    for place, column in enumerate(np.ascontiguousarray(records["piece"].T)):
+        np.add(sums[place], CODES[place][column], out=sums[place + 1])
+    for place in range(CHOICES):
+        inside = np.flatnonzero((low <= place) & (place < high))
+        if len(inside):
+            codes = (sums[place + WINDOW] - sums[place])[inside]
+            order = np.argsort(codes)
+            codes, inside = codes[order], inside[order]
+            begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+            own = keys[inside]
+            least = np.repeat(np.minimum.reduceat(own, begins), np.diff(begins, append=len(codes)))
+            earlier[inside[least < own]] |= np.uint64(1 << place)
     out, at = [], 0
     for packed in rows["codes"]:
         part = slice(at, at + len(packed) // 8)
@@ -133,15 +152,6 @@ def _seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["block", "bucket"]].assign(codes=out)
 
 
-def _windows(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Codes and keys of all windows inside the records, and each one's record and place."""
-    codes = window_codes(records["piece"].astype(np.uint64).ravel() + np.uint64(1), WINDOW)
-    place = np.arange(CHOICES)
-    inside = (place >= records["low"][:, None]) & (place < records["high"][:, None])
-    record, offset = np.nonzero(inside)
-    return codes[record * PIECE + offset], records["key"][record], record, offset
-
-
 def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, n_bytes, n_removed, n_spans (runs
     of removed bytes), kept_sha256 and the remaining bytes (``kept``). A byte is
