@@ -46,16 +46,18 @@ def duration_ms(text: Column) -> Column:
     return F.coalesce(_number(text, SECONDS, 1) * 1000 + _number(text, SECONDS, 2), lap_time_ms(text))
 
 
-def pace(lap_times: DataFrame) -> DataFrame:
-    """Laps, best and exact median lap time per race and driver.
-
-    A lap sent more than once counts as last delivered; of several rows there,
-    the shortest readable time counts.
-    """
+def laps_driven(lap_times: DataFrame) -> DataFrame:
+    """(race_id, driver_id, lap, ms): every lap once, as last delivered; of
+    several rows there, the shortest readable time counts."""
     laps = lap_times.where("raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL")
     sent = F.struct("file_date", (-lap_time_ms(F.col("time"))).alias("negated"))
     once = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(F.max(sent).alias("sent"))
-    return once.select(*FINISH, (-F.col("sent.negated")).alias("ms")).groupBy(*FINISH).agg(
+    return once.select(*FINISH, "lap", (-F.col("sent.negated")).alias("ms"))
+
+
+def pace(lap_times: DataFrame) -> DataFrame:
+    """Laps, best and exact median lap time per race and driver."""
+    return laps_driven(lap_times).groupBy(*FINISH).agg(
         F.count("*").alias("laps_completed"),
         F.min("ms").alias("best_lap_ms"),
         F.median("ms").alias("median_lap_ms"),
@@ -111,17 +113,23 @@ def season_travel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def race_weekend_summary(results: DataFrame, qualifying: DataFrame, lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """One row per finish of the processed ``results``, with the driver's
-    qualifying, pace and stops. ``lap_times`` and ``pit_stops`` are as delivered."""
+def finishes_with_qualifying(results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Every finish once, by its lowest result id (``entry``), with the driver's
+    best place and time in qualifying. Takes the processed tables."""
     entry = F.struct("result_id", "constructor_id", "grid", "position", "points")
     finishes = results.where("race_id IS NOT NULL AND driver_id IS NOT NULL").groupBy(*FINISH).agg(F.min(entry).alias("entry"))
     session_times = [lap_time_ms(F.col(c)) for c in ("q1", "q2", "q3")]
     qualified = qualifying.groupBy(*FINISH).agg(
         F.min("position").alias("qualifying_position"), F.min(F.least(*session_times)).alias("best_qualifying_ms")
     )
+    return finishes.join(qualified, FINISH, "left")
+
+
+def race_weekend_summary(results: DataFrame, qualifying: DataFrame, lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """One row per finish of the processed ``results``, with the driver's
+    qualifying, pace and stops. ``lap_times`` and ``pit_stops`` are as delivered."""
     stops = stops_made(pit_stops).groupBy(*FINISH).agg(F.count("*").alias("stops"), F.sum("ms").alias("total_stop_ms"))
-    joined = finishes.join(qualified, FINISH, "left").join(pace(lap_times), FINISH, "left").join(stops, FINISH, "left")
+    joined = finishes_with_qualifying(results, qualifying).join(pace(lap_times), FINISH, "left").join(stops, FINISH, "left")
     return joined.select(
         *FINISH, "entry.constructor_id", "qualifying_position", "best_qualifying_ms", "entry.grid", "entry.position",
         "entry.points", "laps_completed", "best_lap_ms", "median_lap_ms", "stops", "total_stop_ms",

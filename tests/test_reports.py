@@ -4,8 +4,11 @@ import datetime as dt
 import shutil
 from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 from conftest import rows
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from strata.operators import standings
 from strata.plans import racing_reports, sales, sales_reports
 from strata.streaming.flows import StreamSource
@@ -147,3 +150,31 @@ def test_missing_references_look_at_their_own_delivery_only(spark, workdir):
         ("d1", "results", "raceId", 2, 2), ("d1", "results", "constructorId", 4, 1), ("d2", "results", "driverId", None, 1),
         ("d2", "results", "constructorId", 3, 1), ("d2", "races", "circuitId", None, 1),
     ], found.schema))
+
+
+def test_retention_follows_each_months_new_customers(spark):
+    sold = [(1, 10, 5, "2024-01-31"), (2, 10, 5, "2024-01-02"), (3, 10, None, "2025-02-01"), (4, 11, 7, "2024-01-09"), (5, 12, 1, "2025-02-03")]
+    sold = spark.createDataFrame(sold, "sales_id INT, customer_id INT, amount INT, at STRING").selectExpr(
+        "sales_id", "customer_id", "cast(amount as decimal(23,2)) as total_amount", "cast(at as timestamp) as sale_timestamp"
+    )
+    january, february = dt.date(2024, 1, 1), dt.date(2025, 2, 1)
+    assert rows(sales_reports.retention(sold)) == [
+        (january, 0, 2, 2, 1.0, Decimal("17.00")), (january, 13, 2, 1, 0.5, None), (february, 0, 1, 1, 1.0, Decimal("1.00")),
+    ]
+
+
+def test_reconciliation_gives_every_row_one_outcome(spark):
+    day = dt.datetime(2024, 1, 1)
+    east = [(1, 1, 1, 2, Decimal("5.00"), day), (1, 1, 1, 2, Decimal("5.00"), day), (2, 9, 1, 1, None, day), (3, 1, 1, 0, Decimal(1), day)]
+    west = [(1, 1, 1, 2, Decimal("5.00"), day), (4, 1, 8, 1, Decimal(3), day), (5, 1, 1, 1, Decimal(3), None), (2, 1, 1, 1, Decimal(4), day - dt.timedelta(1))]
+    delivered = reduce(DataFrame.unionByName, [
+        spark.createDataFrame(data, SALES).withColumn("source", F.lit(name)) for name, data in (("sales_east", east), ("sales_west", west))
+    ])
+    customers = spark.createDataFrame([(1, day), (1, day), (9, None)], "customer_id BIGINT, last_updated TIMESTAMP")
+    products = spark.createDataFrame([(1, day)], "product_id BIGINT, last_updated TIMESTAMP")
+    assert rows(sales_reports.reconcile(delivered, customers, products)) == [
+        ("sales_east", "counted", 1, Decimal("10.00")), ("sales_east", "no_customer", 1, None),
+        ("sales_east", "rejected", 1, Decimal("0.00")), ("sales_east", "superseded", 1, Decimal("10.00")),
+        ("sales_west", "no_product", 1, Decimal("3.00")), ("sales_west", "superseded", 2, Decimal("14.00")),
+        ("sales_west", "undated", 1, Decimal("3.00")),
+    ]
