@@ -240,3 +240,25 @@ def test_report_follows_merges(spark, workdir):
     tables.drop_report(spark, staging, t)
     load([(6, "c", 4)])
     assert report() == [(1, "a", 1), (1, "b", 2), (3, "a", 1), (4, "b", 1), (4, "c", 1)]
+
+
+def test_small_rows_of_many_partitions_are_written_by_many_tasks(spark, workdir):
+    t = f"{_db(spark, workdir)}.t"
+    rows = spark.range(40).select(F.col("id").alias("k"), F.lit("a").alias("v"), F.col("id").alias("p"))
+    merge.upsert_table(spark, t, rows, ["k", "p"], staging_root=f"{workdir}/staging", partition_col="p", report_by="v")
+    files = [r[0].rsplit("/", 1)[1] for r in spark.table(t).select(F.input_file_name()).collect()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
+def test_partition_folders_are_listed_by_few_tasks(spark, workdir):
+    path = f"{workdir}/many"
+    spark.range(70).withColumn("p", F.col("id")).write.partitionBy("p").parquet(path)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing of folders")
+    try:
+        assert len(spark.read.parquet(*[f"{path}/p={i}" for i in range(70)]).columns) == 1
+        stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 < max(tasks) <= 48

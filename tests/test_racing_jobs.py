@@ -203,6 +203,20 @@ def test_season_recompute_reads_only_touched_partitions(spark, raw, workdir):
     assert "dynamicpruningexpression(race_id" in plan
 
 
+def test_sizes_and_seasons_come_from_the_load_reports(spark, raw, workdir):
+    lake = _lake(spark, raw, workdir, "r")
+    _replay(lake, [D1, D2])
+    name = lake.processed_table("results")
+    spark.sparkContext.setJobGroup("sizes", "sizes of tables")
+    try:
+        sizes = racing.table_sizes(lake, [("results", name)])
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("sizes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs  # no race partition was opened
+    assert rows(sizes) == [("results", spark.table(name).count())]
+
+
 def test_delivery_load_stops_at_the_first_failed_feed(spark, raw, workdir, tmp_path):
     import shutil
 
