@@ -203,6 +203,24 @@ def test_season_recompute_reads_only_touched_partitions(spark, raw, workdir):
     assert "dynamicpruningexpression(race_id" in plan
 
 
+def test_presentation_steps_share_what_was_read(spark, raw, workdir):
+    lake = _lake(spark, raw, workdir, "r")
+    _replay(lake, [D1, D2])
+    results = racing.presentation_results(lake).select(*racing.STANDINGS_COLUMNS).persist()
+    finishes = racing.delivery_finishes(lake, D2).persist()
+    shared = [
+        (racing.driver_standings_rows(lake, D2, results), racing.driver_standings_rows(lake, D2)),
+        (racing.constructor_standings_rows(lake, D2, results), racing.constructor_standings_rows(lake, D2)),
+        (racing.calculated_source(lake, D2, finishes), racing.calculated_source(lake, D2)),
+    ]
+    for given, read in shared:
+        plan = given._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan and "Relation spark_catalog" not in plan.split("InMemoryRelation")[0]
+        assert rows(given) == rows(read) != []
+    results.unpersist()
+    finishes.unpersist()
+
+
 def test_sizes_and_seasons_come_from_the_load_reports(spark, raw, workdir):
     lake = _lake(spark, raw, workdir, "r")
     _replay(lake, [D1, D2])
