@@ -130,6 +130,13 @@ def test_new_keys_are_appended_without_rewriting_stored_files(spark, workdir):
     assert rows(target.read(spark)) == rows(cdc.latest_per_key(first.unionByName(fresh), ["customer_id"], "last_updated"))
 
 
+def test_changes_carry_each_column_once(spark):
+    changes = spark.createDataFrame([(1, "a", "East", ts(1))], CUST)
+    best = cdc.latest_per_key(changes, ["customer_id"], "last_updated")
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "_r0" not in plan and "_r1" not in plan
+
+
 def test_history_options_are_combined_or_refused(spark):
     changes = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "y", 2), (1, "b", "y", 3)], "id int, region string, name string, at int")
     found = cdc.scd2(changes, ["id"], "at", track_except=["name"], columns=["region"])
