@@ -130,6 +130,27 @@ def test_new_keys_are_appended_without_rewriting_stored_files(spark, workdir):
     assert rows(target.read(spark)) == rows(cdc.latest_per_key(first.unionByName(fresh), ["customer_id"], "last_updated"))
 
 
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("scd_type", [0, 1, 2])
+def test_first_load_moves_changes_once_to_their_bucket(spark, monkeypatch, scd_type):
+    monkeypatch.setattr(flows, "TASK_ROWS", 50)  # several tasks a bucket
+    target = flows.ChangeTarget("t", "unused", ("customer_id",), "last_updated", scd_type, 4)
+    changes = [(k % 400, f"N{k}", "East", ts(k % 7)) for k in range(1000)]
+    even = spark.createDataFrame(changes, CUST)
+    found = flows._first_rows(target, even, 4)
+    assert _exchanges(found) == 1
+    assert rows(found.drop("_bucket")) == rows(target.fold(even))
+    # One customer with most of the changes: combined before the exchange.
+    often = spark.createDataFrame(changes + [(1, f"M{k}", "West", ts(k % 9)) for k in range(3000)], CUST)
+    found = flows._first_rows(target, often, 4)
+    assert _exchanges(found) > 1
+    assert rows(found.drop("_bucket")) == rows(target.fold(often))
+
+
 def test_changes_carry_each_column_once(spark):
     changes = spark.createDataFrame([(1, "a", "East", ts(1))], CUST)
     best = cdc.latest_per_key(changes, ["customer_id"], "last_updated")
