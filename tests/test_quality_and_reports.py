@@ -75,3 +75,16 @@ def test_sales_totals_combine_before_the_shuffle(spark):
     plan = history.totals_by_region_and_category(fact, dim_c, dim_p, "all")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("partial_sum") >= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sales_as_of_are_moved_once_per_history(spark):
+    sale = "customer_id bigint, product_id bigint, total_amount decimal(23,2), sale_timestamp timestamp"
+    version = "{} , last_updated timestamp, valid_from timestamp, valid_to timestamp"
+    fact = spark.createDataFrame([], sale)
+    customers = spark.createDataFrame([], version.format("customer_id bigint, region string"))
+    products = spark.createDataFrame([], version.format("product_id bigint, category string"))
+    totals = history.totals_by_region_and_category(fact, customers, products, "as_of")
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    # Only the totals themselves are summed, and each history is sorted in once.
+    assert plan.count("partial_sum") == 1
+    assert plan.count("Window [") == 2
