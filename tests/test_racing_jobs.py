@@ -169,6 +169,28 @@ def test_full_refresh_drops_earlier_rows(spark, raw, workdir):
     assert first == second and first["race_results"] == 6
 
 
+def test_replay_loads_only_what_the_wanted_tables_need(spark, raw, workdir):
+    def stored(lake):
+        return {t.name for db in (lake.processed, lake.presentation) for t in spark.catalog.listTables(db)}
+
+    whole = _lake(spark, raw, workdir, "r")
+    _replay(whole, [D1, D2])
+    wanted = {
+        "circuits": {"circuits"},
+        "qualifying": {"qualifying"},
+        "driver_standings": {"circuits", "races", "constructors", "drivers", "results", "race_results", "driver_standings"},
+        "calculated_race_results": {"races", "constructors", "drivers", "results", "calculated_race_results",
+                                    "calculated_results_counts"},
+    }
+    for i, (table, needed) in enumerate(wanted.items()):
+        lake = racing.open_lake(spark, raw, f"{workdir}/part{i}", f"{whole.prefix}_part{i}")
+        racing.replay(lake, "test feed", [D1, D2], [table], CLOCK)
+        assert stored(lake) == needed
+        for name in needed:
+            layer = "processed" if name in racing.PROCESSED_TABLES else "presentation"
+            assert rows(racing.stored_table(lake, layer, name)) == rows(racing.stored_table(whole, layer, name))
+
+
 def test_reports(spark, raw, workdir):
     lake = _lake(spark, raw, workdir, "r")
     _replay(lake, [D1, D2])
